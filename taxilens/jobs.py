@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.functions import in_month, months_between
-from taxilens.plans import insights, refresh, report, rollup
+from taxilens.plans import analytics, insights, refresh, report, rollup
 from taxilens.sources.tables import trips_in, zones_in
 from taxilens.sources.warehouse import create_month_table, month_partition, replace_month
 from taxilens.sources.zone_lookup import CatalogTable, as_trip_lookup, publish_zone_lookup as publish_lookup, read_published_lookup
@@ -175,3 +175,95 @@ def backfill_months(spark: SparkSession, data_dir: str) -> DataFrame:
     progress = wh.trip_location.rsplit("/", 1)[0] + "/progress"
     months = months_between("2023-11", "2024-04")
     return refresh.backfill_months(spark, trips_in(spark, data_dir), wh, progress, months)
+
+
+# --- analytics ------------------------------------------------------------------
+
+def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten busiest zone-id routes of every pickup month."""
+    return analytics.top_routes(trips_in(spark, data_dir))
+
+
+def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue between pickup and drop-off borough per month."""
+    return analytics.borough_flow_matrix(trips_in(spark, data_dir), zones_in(spark, data_dir))
+
+
+def zone_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and pickup zone id: trips, revenue, mean fare and distance, labels."""
+    return analytics.zone_monthly_summary(trips_in(spark, data_dir), zones_in(spark, data_dir))
+
+
+def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures per pickup month."""
+    return analytics.monthly_kpis(trips_in(spark, data_dir))
+
+
+def zone_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone trips against the previous calendar month."""
+    return analytics.zone_month_over_month(trips_in(spark, data_dir))
+
+
+def zone_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones ranked by revenue within each month."""
+    return analytics.zone_revenue_rank(trips_in(spark, data_dir))
+
+
+def daily_revenue_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with its month-to-date running total."""
+    return analytics.daily_revenue_running_total(trips_in(spark, data_dir))
+
+
+def hourly_trips_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per month, pickup borough and hour."""
+    return analytics.hourly_trips_by_borough(trips_in(spark, data_dir), zones_in(spark, data_dir))
+
+
+def payment_mix_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and share per payment type for every pickup zone id."""
+    return analytics.payment_mix_by_zone(trips_in(spark, data_dir))
+
+
+def distance_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, mean fare and revenue per month and distance band."""
+    return analytics.distance_bands(trips_in(spark, data_dir))
+
+
+def fare_per_mile_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare per mile of every pickup zone id."""
+    return analytics.fare_per_mile_by_zone(trips_in(spark, data_dir))
+
+
+def vendor_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vendor's trips, revenue and share per month."""
+    return analytics.vendor_monthly_share(trips_in(spark, data_dir))
+
+
+def day_type_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average trips per day at each hour of January 2024, weekdays and weekends."""
+    return analytics.day_type_hourly_profile(spark, trips_in(spark, data_dir), REPORT_MONTH)
+
+
+def peak_hour_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest pickup hour of every zone id and its share."""
+    return analytics.peak_hour_by_zone(trips_in(spark, data_dir))
+
+
+def trip_duration_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip duration statistics per pickup hour."""
+    return analytics.trip_duration_by_hour(trips_in(spark, data_dir))
+
+
+def same_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips ending in their pickup zone, per zone id."""
+    return analytics.same_zone_trips(trips_in(spark, data_dir))
+
+
+def daily_trips_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled daily trips and revenue per pickup zone name in January 2024."""
+    return analytics.daily_trips_filled(trips_in(spark, data_dir), zones_in(spark, data_dir), REPORT_MONTH)
+
+
+def borough_payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January 2024 borough × payment type cube with subtotals."""
+    return analytics.borough_payment_cube(trips_in(spark, data_dir), zones_in(spark, data_dir), REPORT_MONTH)
