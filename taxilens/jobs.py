@@ -12,10 +12,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from taxilens.functions import in_month, months_between
-from taxilens.plans import analytics, insights, refresh, report, rollup
-from taxilens.sources.tables import trips_in, zones_in
+from taxilens.plans import analytics, insights, quality, refresh, report, rollup
+from taxilens.sources import csv_lines
+from taxilens.sources.tables import TRIP_TABLE_COLUMNS, csv_lines_in, trips_in, zones_in
 from taxilens.sources.warehouse import create_month_table, month_partition, replace_month
 from taxilens.sources.zone_lookup import CatalogTable, as_trip_lookup, publish_zone_lookup as publish_lookup, read_published_lookup
 from taxilens.workspace import new_location
@@ -267,3 +269,75 @@ def daily_trips_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def borough_payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """January 2024 borough × payment type cube with subtotals."""
     return analytics.borough_payment_cube(trips_in(spark, data_dir), zones_in(spark, data_dir), REPORT_MONTH)
+
+
+
+# --- data quality --------------------------------------------------------------
+
+def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split trips into an accepted table and a quarantine table with reasons; read both back."""
+    path = new_location(spark, "quarantine")
+    accepted, quarantined = quality.write_quarantine(trips_in(spark, data_dir), path)
+    both = spark.read.parquet(accepted).withColumn("status", F.lit("accepted")).unionByName(
+        spark.read.parquet(quarantined).withColumn("status", F.lit("quarantined"))
+    )
+    return both.select(*TRIP_TABLE_COLUMNS, "status", "reasons")
+
+
+def trip_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, rows failing each of eight checks."""
+    return quality.trip_quality_summary(trips_in(spark, data_dir), zones_in(spark, data_dir))
+
+
+def repeated_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, repeats within the file and records resent from earlier files."""
+    return quality.repeated_trip_records(trips_in(spark, data_dir))
+
+
+def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct trip record with its first file and copy count."""
+    return quality.dedupe_trips(trips_in(spark, data_dir))
+
+
+def late_arriving_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows picked up outside the month of the file that delivered them."""
+    return quality.late_arriving_trips(trips_in(spark, data_dir))
+
+
+def unknown_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone ids used by trips but missing from the lookup."""
+    return quality.unknown_zone_ids(trips_in(spark, data_dir), zones_in(spark, data_dir))
+
+
+def total_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, rows whose total differs from the sum of its components."""
+    return quality.total_amount_mismatches(trips_in(spark, data_dir))
+
+
+def zone_lookup_issues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Issues found in the zone lookup before publishing it."""
+    return quality.zone_lookup_issues(zones_in(spark, data_dir))
+
+
+# --- raw CSV -------------------------------------------------------------------
+
+def parse_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trip rows from every raw CSV line, bound by header name."""
+    return csv_lines.parse_trip_csv(csv_lines_in(spark, data_dir))
+
+
+def read_month_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trip rows of January 2024's raw files."""
+    return csv_lines.read_month_file(csv_lines_in(spark, data_dir), REPORT_MONTH)
+
+
+def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV lines that cannot be read cleanly, with every reason, written apart from parsed trips."""
+    root = new_location(spark, "csv_ingest")
+    csv_lines.write_ingest(csv_lines_in(spark, data_dir), f"{root}/trips", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine").select("file_name", "line_number", "reasons", "line")
+
+
+def csv_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw CSV file: header differences and line counts by outcome."""
+    return csv_lines.csv_file_summary(csv_lines_in(spark, data_dir))
