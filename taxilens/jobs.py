@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.functions import in_month, months_between
-from taxilens.plans import analytics, insights, quality, refresh, report, rollup
+from taxilens.plans import analytics, insights, network, quality, refresh, report, rollup, sketches
 from taxilens.sources import csv_lines
 from taxilens.sources.tables import TRIP_TABLE_COLUMNS, csv_lines_in, trips_in, zones_in
 from taxilens.sources.warehouse import create_month_table, month_partition, replace_month
@@ -341,3 +341,43 @@ def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per raw CSV file: header differences and line counts by outcome."""
     return csv_lines.csv_file_summary(csv_lines_in(spark, data_dir))
+
+
+
+# --- sketches and samples ---------------------------------------------------------
+
+def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct zone-id routes per pickup month."""
+    return sketches.approx_distinct_routes(trips_in(spark, data_dir))
+
+
+def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate fare quartiles and 90th percentile per payment type in January 2024."""
+    return sketches.approx_fare_quantiles(trips_in(spark, data_dir), REPORT_MONTH)
+
+
+def approx_median_distance_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median trip distance per pickup zone id."""
+    return sketches.approx_median_distance_by_zone(trips_in(spark, data_dir))
+
+
+def approx_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes holding at least half a percent of all trips."""
+    return sketches.approx_top_routes(trips_in(spark, data_dir))
+
+
+def sampled_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly trips and revenue estimated from a 10% Bernoulli sample."""
+    return sketches.sampled_monthly_revenue(trips_in(spark, data_dir))
+
+
+# --- the flow graph ---------------------------------------------------------------
+
+def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every zone in the trip flow graph."""
+    return network.zone_flow_rank(trips_in(spark, data_dir))
+
+
+def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of zones with dense mutual trip flow."""
+    return network.zone_communities(trips_in(spark, data_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,3 +40,17 @@ def new_location(spark: SparkSession, label: str) -> str:
 def new_table_name(label: str) -> str:
     """A catalog table name unique to this run."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared root and read it back.
+
+    Used between rounds of iterative jobs: it cuts the lineage like
+    ``checkpoint()``, survives lost executors, and gives the optimizer fresh
+    size statistics from the written files instead of compounding estimates
+    round after round.
+    """
+    spark = df.sparkSession
+    path = new_location(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
