@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 from taxilens.functions import in_month, months_between
 from taxilens.plans import analytics, insights, network, quality, refresh, report, rollup, sketches
 from taxilens.sources import csv_lines
-from taxilens.sources.tables import TRIP_TABLE_COLUMNS, csv_lines_in, trips_in, zones_in
+from taxilens.sources.tables import TRIP_SCHEMA, TRIP_TABLE_COLUMNS, csv_lines_in, table_path, trips_in, zones_in
+from taxilens.streaming import aggregates as stream_aggregates
+from taxilens.streaming import dedupe as stream_dedupe
+from taxilens.streaming import ingest as stream_ingest
+from taxilens.streaming.common import as_file_pattern, file_stream
 from taxilens.sources.warehouse import create_month_table, month_partition, replace_month
 from taxilens.sources.zone_lookup import CatalogTable, as_trip_lookup, publish_zone_lookup as publish_lookup, read_published_lookup
 from taxilens.workspace import new_location
@@ -381,3 +385,53 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of zones with dense mutual trip flow."""
     return network.zone_communities(trips_in(spark, data_dir))
+
+
+
+# --- streaming -------------------------------------------------------------------
+
+def _trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return file_stream(spark, as_file_pattern(table_path(data_dir, "trips")), TRIP_SCHEMA)
+
+
+def streaming_hourly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly trips and revenue maintained from the trip stream; the published table read back."""
+    root = new_location(spark, "stream_hourly")
+    stream_aggregates.stream_hourly_trips(_trip_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
+    return stream_aggregates.read_hourly_trips(spark, f"{root}/table")
+
+
+def streaming_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running trips and revenue per pickup zone name from the trip stream."""
+    root = new_location(spark, "stream_zone_revenue")
+    stream_aggregates.stream_zone_revenue(_trip_stream(spark, data_dir), zones_in(spark, data_dir), f"{root}/snapshots", f"{root}/checkpoint")
+    return stream_aggregates.read_zone_revenue(spark, f"{root}/snapshots")
+
+
+def streaming_od_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The OD rollup kept current from the trip stream by upserting changed groups."""
+    root = new_location(spark, "stream_od_rollup")
+    stream_aggregates.stream_od_rollup(_trip_stream(spark, data_dir), f"{root}/rollup", f"{root}/checkpoint")
+    return stream_aggregates.read_rollup_table(spark, f"{root}/rollup")
+
+
+def streaming_sliding_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per zone over 15-minute windows sliding every 5 minutes, from the trip stream."""
+    root = new_location(spark, "stream_sliding")
+    stream_aggregates.stream_sliding_zone_demand(_trip_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
+    return stream_aggregates.read_sliding_zone_demand(spark, f"{root}/table")
+
+
+def streaming_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct trip record emitted once from the trip stream."""
+    root = new_location(spark, "stream_dedupe")
+    stream_dedupe.stream_dedupe_trips(_trip_stream(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
+    return stream_dedupe.read_deduped(spark, f"{root}/out")
+
+
+def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV lines ingested as a stream into the trip and quarantine tables; the trip table read back."""
+    root = new_location(spark, "stream_csv_ingest")
+    lines = file_stream(spark, as_file_pattern(table_path(data_dir, "trip_csv_lines")), stream_ingest.LINE_SCHEMA)
+    stream_ingest.stream_csv_ingest(lines, f"{root}/trips", f"{root}/quarantine", f"{root}/registry", f"{root}/checkpoint")
+    return stream_ingest.read_ingested(spark, f"{root}/trips")
