@@ -129,3 +129,9 @@ def pickup_month_key(ts: Column | str) -> Column:
     """``'YYYY-MM'`` key of a pickup, for comparing against a file's month."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """The wall-clock hour a timestamp falls in, as ``TIMESTAMP_NTZ`` (no zone or daylight-saving shift)."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

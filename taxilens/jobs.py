@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.functions import in_month, months_between
-from taxilens.plans import analytics, insights, network, quality, refresh, report, rollup, sketches
+from taxilens.plans import analytics, insights, models, network, quality, refresh, report, rollup, sketches
 from taxilens.sources import csv_lines
 from taxilens.sources.tables import TRIP_SCHEMA, TRIP_TABLE_COLUMNS, csv_lines_in, table_path, trips_in, zones_in
 from taxilens.streaming import aggregates as stream_aggregates
@@ -435,3 +435,26 @@ def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = file_stream(spark, as_file_pattern(table_path(data_dir, "trip_csv_lines")), stream_ingest.LINE_SCHEMA)
     stream_ingest.stream_csv_ingest(lines, f"{root}/trips", f"{root}/quarantine", f"{root}/registry", f"{root}/checkpoint")
     return stream_ingest.read_ingested(spark, f"{root}/trips")
+
+
+
+# --- models --------------------------------------------------------------------
+
+def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare model trained on 2023-11 … 2024-03 and judged on 2024-04 against a distance-band baseline."""
+    return models.fare_model(trips_in(spark, data_dir))
+
+
+def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pickups per zone forecast for 2024-04-24 … 2024-04-30 from the weeks before."""
+    return models.hourly_demand_forecast(trips_in(spark, data_dir))
+
+
+def fare_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip with a total, scored by how unusual its total is among its peers."""
+    return models.fare_anomalies(trips_in(spark, data_dir))
+
+
+def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zones clustered by weekly demand shape."""
+    return models.zone_demand_clusters(trips_in(spark, data_dir))
