@@ -115,7 +115,22 @@ def zone_flow_rank(
     )
 
 
-def zone_communities(trips: DataFrame, max_rounds: int = 40) -> DataFrame:
+def _modularity(undirected: DataFrame, labels: DataFrame, two_m: float, n: int) -> float:
+    """Newman modularity of a labelling: internal weight share minus the expected share."""
+    side = labels.select("node", "label")
+    inside = (
+        undirected.join(_maybe_broadcast(side.toDF("src", "src_label"), n), "src")
+        .join(_maybe_broadcast(side.toDF("dst", "dst_label"), n), "dst")
+        .where(F.col("src_label") == F.col("dst_label"))
+        .agg(F.sum("w"))
+        .first()[0]
+        or 0.0
+    )
+    spread = labels.groupBy("label").agg(F.sum("k").alias("kk")).agg(F.sum(F.col("kk") * F.col("kk"))).first()[0] or 0.0
+    return inside / two_m - spread / (two_m * two_m)
+
+
+def zone_communities(trips: DataFrame, max_rounds: int = 30, patience: int = 3) -> DataFrame:
     """Communities of zones with dense mutual trip flow, by modularity label propagation.
 
     Edges are made undirected (``w(u,v) = trips u→v + trips v→u``, self loops
@@ -124,8 +139,10 @@ def zone_communities(trips: DataFrame, max_rounds: int = 40) -> DataFrame:
     ``w(u, C) - k_u * K_C / 2m`` (``k_u`` the zone's weight, ``K_C`` the
     community's total weight without ``u``, ``m`` the total edge weight),
     smallest community id on ties; it stays when no move gains. Zones update
-    in two alternating halves, which keeps synchronous rounds from
-    oscillating. Rounds stop when no zone moves or after ``max_rounds``.
+    in two alternating halves to damp the conflicts of synchronous moves, and
+    the labelling with the highest modularity seen is kept: rounds stop when
+    modularity has not improved for ``patience`` rounds, or after
+    ``max_rounds``.
     Returns per zone its ``community`` (the smallest zone id in it), the
     community's zone count, the zone's trip weight and the share of that
     weight that stays inside its community.
@@ -145,7 +162,7 @@ def zone_communities(trips: DataFrame, max_rounds: int = 40) -> DataFrame:
     )
     if two_m == 0:
         max_rounds = 0
-    quiet = 0
+    best_q, best_labels, stale = (_modularity(undirected, labels, two_m, n) if two_m else 0.0), labels, 0
     for round_no in range(max_rounds):
         totals = labels.groupBy("label").agg(F.sum("k").alias("comm_k"))
         links = undirected.join(_maybe_broadcast(labels.select(F.col("node").alias("dst"), "label"), n), "dst").groupBy(
@@ -174,11 +191,15 @@ def zone_communities(trips: DataFrame, max_rounds: int = 40) -> DataFrame:
             .select("node", "k", F.col("label").alias("old"), F.when(turn, F.coalesce("best", "label")).otherwise(F.col("label")).alias("label")),
             "flow_labels",
         )
-        changed = new.where(F.col("old") != F.col("label")).count()
         labels = new.drop("old")
-        quiet = quiet + 1 if changed == 0 else 0
-        if quiet == 2:  # both halves stable
+        q = _modularity(undirected, labels, two_m, n)
+        if q > best_q + 1e-12:
+            best_q, best_labels, stale = q, labels, 0
+        else:
+            stale += 1
+        if stale >= patience:
             break
+    labels = best_labels
     # Name each community by its smallest member id.
     names = labels.groupBy("label").agg(F.min("node").alias("community"), F.count(F.lit(1)).alias("community_zones"))
     member = labels.join(_maybe_broadcast(names, n), "label").select("node", "community", "community_zones")

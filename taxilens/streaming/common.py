@@ -106,4 +106,7 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partitions:
         kept = cur.join(new_keys, [F.col(f"cur.{k}").eqNullSafe(F.col(f"new.{k}")) for k in keys], "left_anti")
         merged = kept.select(*[F.col(f"cur.{c}").cast(batch.schema[c].dataType).alias(c) for c in batch.columns]).unionByName(batch)
     staged = materialize(merged, "upsert_merged")
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+    # One writer task per touched partition: one file per partition folder.
+    staged.repartition(*partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *partitions
+    ).parquet(path)
