@@ -8,10 +8,11 @@ they need (an unused left join would otherwise stay in the plan), and
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.functions import calendar_columns, exact_sum, iso_dow, name_of_iso_dow
+from taxilens.functions import as_money, calendar_columns, exact_sum, iso_dow, name_of_iso_dow
 from taxilens.operators.lookup import with_dropoff_zone, with_pickup_zone
 from taxilens.operators.ranking import top_k
 from taxilens.operators.reshape import pivot_counts
@@ -101,10 +102,14 @@ def zone_insights(trips: DataFrame, zones: DataFrame, month: str = DEFAULT_MONTH
     ``week_start_dates``. ``metric`` names the measure held in ``value``.
     """
     base = month_trips(trips, month).select(PICKUP, "PULocationID", "DOLocationID", "total_amount")
-    enriched = with_dropoff_zone(with_pickup_zone(base, zones, ("Zone",)), zones, ("Borough",))
-    enriched = enriched.withColumns(
-        {"trip_date": F.to_date(PICKUP), "iso_dow": iso_dow(PICKUP), "hour": F.hour(PICKUP).cast("int")}
-    )
+    labelled = with_dropoff_zone(with_pickup_zone(base, zones, ("Zone",)), zones, ("Borough",))
+    # One shared, persisted cube per (date, hour, pickup zone name, drop-off
+    # borough): bounded by days × hours × names × boroughs, and every insight
+    # below is a roll-up of it, so the month is scanned once.
+    cube = labelled.groupBy(
+        F.to_date(PICKUP).alias("trip_date"), F.hour(PICKUP).cast("int").alias("hour"), "pu_zone", "do_borough"
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(as_money("total_amount")).alias("rev"))
+    enriched = cube.withColumn("iso_dow", iso_dow("trip_date")).persist(StorageLevel.MEMORY_AND_DISK)
 
     def shape(df: DataFrame, insight: str, metric: str, value: str, **cols: str) -> DataFrame:
         typed = {"trip_date": "date", "iso_dow": "int", "day_name": "string", "hour": "int", "zone": "string", "borough": "string"}
@@ -115,12 +120,15 @@ def zone_insights(trips: DataFrame, zones: DataFrame, month: str = DEFAULT_MONTH
             F.col(value).cast("double").alias("value"),
         )
 
-    matrix = enriched.groupBy("iso_dow", "hour").agg(F.count(F.lit(1)).alias("trips")).withColumn("day_name", name_of_iso_dow("iso_dow"))
-    revenue = top_k(enriched.groupBy("pu_zone").agg(exact_sum("total_amount").alias("total_revenue")), "total_revenue", "pu_zone")
-    by_borough = enriched.groupBy("trip_date", "iso_dow", "do_borough").agg(F.count(PICKUP).alias("trips"))
+    trips_sum = F.sum("n")
+    matrix = enriched.groupBy("iso_dow", "hour").agg(trips_sum.alias("trips")).withColumn("day_name", name_of_iso_dow("iso_dow"))
+    revenue = top_k(enriched.groupBy("pu_zone").agg(F.sum("rev").cast("double").alias("total_revenue")), "total_revenue", "pu_zone")
+    by_borough = enriched.groupBy("trip_date", "iso_dow", "do_borough").agg(trips_sum.alias("trips"))
     weekend = F.col("iso_dow").isin(6, 7)
     split = enriched.groupBy("pu_zone").agg(
-        F.count(F.lit(1)).alias("overall_total_trips"), F.count_if(~weekend).alias("weekday_trips"), F.count_if(weekend).alias("weekend_trips")
+        trips_sum.alias("overall_total_trips"),
+        F.sum(F.when(~weekend, F.col("n")).otherwise(0)).alias("weekday_trips"),
+        F.sum(F.when(weekend, F.col("n")).otherwise(0)).alias("weekend_trips"),
     )
     split = top_k(split, "overall_total_trips", "pu_zone").where(F.col("pu_zone").isNotNull())
     split_long = split.select(

@@ -9,10 +9,11 @@ materialises the whole report.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.functions import exact_mean, exact_sum, in_month
+from taxilens.functions import as_money, exact_mean, exact_sum, in_month
 from taxilens.operators.lookup import with_pickup_zone
 from taxilens.operators.ranking import top_k
 
@@ -91,18 +92,47 @@ def report_results(trips: DataFrame, zones: DataFrame, month: str = DEFAULT_MONT
     }
 
 
-_MEASURES = {
-    "daily_trips": "trip_count",
-    "busiest_pickup_zones": "trip_count",
-    "daily_revenue": "total_revenue",
-    "avg_fare_by_payment": "avg_fare",
-    "hourly_trips": "trip_count",
-}
+def month_cube(trips: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
+    """One pass over the month: counts and exact sums per (date, hour, payment type, pickup zone id).
+
+    Every report result is a roll-up of this table, whose size is bounded by
+    days × hours × payment codes × zones, whatever the number of trips.
+    """
+    return month_trips(trips, month).groupBy(
+        F.to_date(PICKUP).alias("trip_date"),
+        F.hour(PICKUP).cast("int").alias("hour"),
+        "payment_type",
+        "PULocationID",
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(as_money("total_amount")).alias("rev"),
+        F.sum(as_money("fare_amount")).alias("fare"),
+        F.count("fare_amount").alias("nf"),
+    )
 
 
 def monthly_report(trips: DataFrame, zones: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
-    """All five report results as one long table: ``report`` names the result, ``value`` its measure."""
-    parts = [_long(df, name, _MEASURES[name]) for name, df in report_results(trips, zones, month).items()]
+    """All five report results as one long table: ``report`` names the result, ``value`` its measure.
+
+    The five results roll up one shared month cube. The cube is persisted
+    (it is small: bounded by days × hours × payment codes × zones), so the
+    trips are scanned and shuffled once for all five results.
+    """
+    cube = month_cube(trips, month).persist(StorageLevel.MEMORY_AND_DISK)
+    n = F.sum("n").cast("bigint")
+    daily = cube.groupBy("trip_date").agg(n.alias("trip_count"))
+    matched = with_pickup_zone(cube, zones, ("Zone",), how="inner")
+    busiest = top_k(matched.groupBy("pu_zone").agg(n.alias("trip_count")), "trip_count", "pu_zone")
+    revenue = cube.groupBy("trip_date").agg(F.sum("rev").cast("double").alias("total_revenue"))
+    fares = cube.groupBy("payment_type").agg(F.try_divide(F.sum("fare").cast("double"), F.sum("nf")).alias("avg_fare"))
+    hourly = cube.groupBy("hour").agg(n.alias("trip_count"))
+    parts = [
+        _long(daily, "daily_trips", "trip_count"),
+        _long(busiest, "busiest_pickup_zones", "trip_count"),
+        _long(revenue, "daily_revenue", "total_revenue"),
+        _long(fares, "avg_fare_by_payment", "avg_fare"),
+        _long(hourly, "hourly_trips", "trip_count"),
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -101,3 +101,30 @@ def test_monthly_report_stacks_the_five_results(edge_trips, edge_zones):
     assert sum(r["value"] for r in by_report["hourly_trips"]) == 7
     assert len(by_report["busiest_pickup_zones"]) == 3
     assert {r["payment_type"] for r in by_report["avg_fare_by_payment"]} == {1, 2, 3, None}
+
+
+def test_zone_insights_agree_with_the_standalone_queries(spark, small_dir):
+    from taxilens.sources.tables import trips_in, zones_in
+
+    trips, zones = trips_in(spark, small_dir), zones_in(spark, small_dir)
+    long = insights.zone_insights(trips, zones).collect()
+    parts = {}
+    for r in long:
+        parts.setdefault(r["insight"], []).append(r)
+
+    matrix = insights.weekday_hour_matrix(trips).collect()
+    want_cells = {(r["iso_dow"], h): r[f"h{h:02d}"] for r in matrix for h in range(24) if r[f"h{h:02d}"] is not None}
+    assert {(r["iso_dow"], r["hour"]): r["value"] for r in parts["weekday_hour_matrix"]} == want_cells
+
+    revenue = [(r["pu_zone"], r["total_revenue"]) for r in insights.top_revenue_zones(trips, zones).collect()]
+    key = lambda t: (t[0] is None, t[0] or "")
+    assert sorted(((r["zone"], r["value"]) for r in parts["top_revenue_zones"]), key=key) == sorted(revenue, key=key)
+
+    by_borough = {(r["trip_date"], r["iso_dow"], r["do_borough"]): r["trip_count"] for r in insights.daily_trips_by_dropoff_borough(trips, zones).collect()}
+    assert {(r["trip_date"], r["iso_dow"], r["borough"]): r["value"] for r in parts["daily_trips_by_dropoff_borough"]} == by_borough
+
+    split = {(r["pu_zone"], m): r[m] for r in insights.top_zones_by_day_type(trips, zones).collect() for m in ("overall_total_trips", "weekday_trips", "weekend_trips")}
+    assert {(r["zone"], r["metric"]): r["value"] for r in parts["top_zones_by_day_type"]} == split
+
+    mondays = [r["trip_date"] for r in insights.week_start_dates(trips).collect()]
+    assert sorted(r["trip_date"] for r in parts["week_start_dates"]) == mondays
