@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilens.functions import in_month, months_between
-from taxilens.plans import analytics, insights, models, network, quality, refresh, report, rollup, sketches
+from taxilens.plans import analytics, highlights, insights, models, network, quality, refresh, report, rollup, sketches
 from taxilens.sources import csv_lines
 from taxilens.sources.tables import TRIP_SCHEMA, TRIP_TABLE_COLUMNS, csv_lines_in, table_path, trips_in, zones_in
 from taxilens.streaming import aggregates as stream_aggregates
@@ -458,3 +458,21 @@ def fare_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones clustered by weekly demand shape."""
     return models.zone_demand_clusters(trips_in(spark, data_dir))
+
+
+
+# --- report highlights -----------------------------------------------------------
+
+def airport_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month, trips and revenue from airport pickup zones and their share."""
+    return highlights.airport_revenue_share(trips_in(spark, data_dir), zones_in(spark, data_dir))
+
+
+def dropoff_borough_share_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January 2024 drop-off boroughs on weekdays and weekends, with shares."""
+    return highlights.dropoff_borough_share_by_day_type(trips_in(spark, data_dir), zones_in(spark, data_dir), REPORT_MONTH)
+
+
+def zone_trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January 2024 pickups per weekday and per weekend day of every named pickup zone."""
+    return highlights.zone_trips_per_day(trips_in(spark, data_dir), zones_in(spark, data_dir), REPORT_MONTH)
