@@ -65,10 +65,17 @@ def load_month_partition(spark: SparkSession, rows: DataFrame, table: str, locat
     replaced as a whole, so loading twice leaves no duplicates and loading no
     rows leaves it empty. Other partitions are never touched.
     """
+    return load_month_rows(spark, rows, table, location, month)[1]
+
+
+def load_month_rows(spark: SparkSession, rows: DataFrame, table: str, location: str, month: str) -> tuple[int, int]:
+    """Like :func:`load_month_partition`; returns ``(rows given, rows left out)`` from one counting pass."""
     rows = rows.select(*TRIP_TABLE_COLUMNS)
     create_month_table(spark, table, rows, location)
     replace_month(spark, table, rows.where(in_month(PICKUP, month)), month)
-    return rows.where(~in_month(PICKUP, month) | F.col(PICKUP).isNull()).count()
+    inside = F.coalesce(in_month(PICKUP, month), F.lit(False))
+    counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(~inside).alias("out")).first()
+    return counts["n"], counts["out"]
 
 
 def publish_rollup_month(spark: SparkSession, warehouse: Warehouse, month: str) -> None:
@@ -91,13 +98,12 @@ def publish_report_month(spark: SparkSession, warehouse: Warehouse, month: str)
 
 def monthly_refresh(spark: SparkSession, trips: DataFrame, zones: DataFrame, warehouse: Warehouse, month: str) -> RefreshResult:
     """Run the whole monthly path for ``month`` from the trip rows of its file and the lookup."""
-    rows = file_rows(trips, month)
-    excluded = load_month_partition(spark, rows, warehouse.trip_table, warehouse.trip_location, month)
+    given, excluded = load_month_rows(spark, file_rows(trips, month), warehouse.trip_table, warehouse.trip_location, month)
     publish_rollup_month(spark, warehouse, month)
     publish_zone_lookup(zones, warehouse.lookup)
     report = publish_report_month(spark, warehouse, month)
     partition = month_partition(spark, warehouse.trip_table, month)
-    return RefreshResult(month, rows.count(), excluded, partition, report)
+    return RefreshResult(month, given, excluded, partition, report)
 
 
 # --- backfill ---------------------------------------------------------------

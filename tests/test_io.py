@@ -130,3 +130,52 @@ def test_csv_binds_by_header_name_and_nulls_malformed_values(spark):
     assert nov_summary["missing_columns"] == [] and nov_summary["extra_columns"] == ["cbd_fee"]
     jan = summary["raw/2024-01/part-00000.csv"]
     assert (jan["data_lines"], jan["blank_lines"], jan["malformed_lines"], jan["parsed_rows"]) == (6, 1, 3, 5)
+
+
+def _warehouse(scratch_dir, tag):
+    from taxilens.plans.refresh import Warehouse
+
+    root = os.path.join(scratch_dir, tag)
+    return Warehouse(
+        trip_table=new_table_name("trips"), trip_location=os.path.join(root, "trips"),
+        rollup_table=new_table_name("rollup"), rollup_location=os.path.join(root, "rollup"),
+        report_table=new_table_name("report"), report_location=os.path.join(root, "report"),
+        lookup=CatalogTable(new_table_name("lookup"), os.path.join(root, "lookup")),
+    )
+
+
+def test_backfill_is_the_same_whatever_the_order_repetition_or_interruption(spark, scratch_dir, small_dir):
+    from taxilens.sources.tables import trips_in
+
+    trips = trips_in(spark, small_dir)
+    months = ["2023-11", "2023-12", "2024-01", "2024-02", "2024-03", "2024-04"]
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+    plain = _warehouse(scratch_dir, "plain")
+    want = rows(refresh.backfill_months(spark, trips, plain, os.path.join(scratch_dir, "plain-progress"), months))
+
+    shuffled = _warehouse(scratch_dir, "shuffled")
+    progress = os.path.join(scratch_dir, "shuffled-progress")
+    # A stopped run: February's trip partition was loaded but never recorded as complete.
+    refresh.load_month_partition(spark, refresh.file_rows(trips, "2024-02"), shuffled.trip_table, shuffled.trip_location, "2024-02")
+    refresh.backfill_months(spark, trips, shuffled, progress, list(reversed(months[2:])))
+    refresh.backfill_months(spark, trips, shuffled, progress, months)  # completed months are skipped
+    got = refresh.backfill_months(spark, trips, shuffled, progress, months[:3], redo_completed=True)
+    assert rows(refresh.published_rollup(spark, shuffled, months)) == want
+    assert rows(got) == [r for r in want if (r[0], r[1]) in {(2023, 11), (2023, 12), (2024, 1)}]
+
+
+def test_monthly_refresh_twice_gives_identical_tables(spark, scratch_dir, small_dir):
+    from taxilens.sources.tables import trips_in, zones_in
+
+    trips, zones = trips_in(spark, small_dir), zones_in(spark, small_dir)
+    wh = _warehouse(scratch_dir, "refresh")
+    first = refresh.monthly_refresh(spark, trips, zones, wh, "2024-01")
+    snapshot = (sorted(map(str, first.partition.collect())), sorted(map(str, first.report.collect())))
+    second = refresh.monthly_refresh(spark, trips, zones, wh, "2024-01")
+    assert (sorted(map(str, second.partition.collect())), sorted(map(str, second.report.collect()))) == snapshot
+    assert first.excluded_rows == second.excluded_rows > 0
+    assert first.file_rows == trips.where(F.col("source_file") == "raw/2024-01.csv").count()
+    assert second.partition.count() == first.file_rows - first.excluded_rows
