@@ -41,7 +41,7 @@ SINK = -(1 << 40)
 
 
 def zone_flow_rank(
-    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_rounds: int = 500, rounds_per_job: int = 5
+    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_rounds: int = 500, rounds_per_job: int = 10
 ) -> DataFrame:
     """PageRank of every zone in the trip flow graph, with exact out- and in-weights.
 
@@ -82,6 +82,11 @@ def zone_flow_rank(
         .unionByName(spark.range(1).select(sink.alias("src"), sink.alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("is_self"))),
         "flow_moves",
     )
+    # Keep the moves hash-partitioned by destination and cached: a round then
+    # broadcasts the (small) rank vector to them and sums per destination
+    # without any shuffle of the moves.
+    parts = max(1, min(spark.sparkContext.defaultParallelism, n + 1))
+    moves = moves.repartition(parts, "dst").persist()
     dangling = degrees.where(F.col("out_w") == 0).count() / n
     ranks = degrees.select("node", F.lit(1.0 / n).alias("rank")).unionByName(
         spark.range(1).select(sink.alias("node"), F.lit(dangling).alias("rank"))
@@ -90,11 +95,11 @@ def zone_flow_rank(
     while rounds < max_rounds:
         for _ in range(min(rounds_per_job, max_rounds - rounds)):
             step = moves.join(_maybe_broadcast(ranks.select(F.col("node").alias("src"), "rank"), n + 1), "src").groupBy(
-                F.col("dst").alias("node")
+                "dst"
             ).agg(
                 F.max(F.when(F.col("is_self"), F.col("rank"))).alias("old"),
                 F.sum(F.col("rank") * F.col("p")).alias("inflow"),
-            )
+            ).withColumnRenamed("dst", "node")
             new_rank = F.when(F.col("node") == sink, F.col("inflow")).otherwise(
                 F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("inflow")
             )
@@ -105,6 +110,7 @@ def zone_flow_rank(
         ranks = ranks.drop("old")
         if moved is not None and moved <= tolerance:
             break
+    moves.unpersist()
     real = ranks.where(F.col("node") != sink)
     total = real.agg(F.sum("rank")).first()[0]
     return real.join(degrees, "node").select(
