@@ -16,7 +16,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxilens.functions import as_money, exact_mean, exact_sum, in_month, iso_dow, month_bounds, month_days
+from taxilens.functions import as_money, exact_mean, exact_sum, iso_dow, month_bounds, month_days
 from taxilens.operators.lookup import with_pickup_zone, join_lookup
 from taxilens.operators.ranking import top_k_per_group
 from taxilens.plans.report import DEFAULT_MONTH, PICKUP, month_trips
