@@ -281,11 +281,8 @@ def borough_payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split trips into an accepted table and a quarantine table with reasons; read both back."""
     path = new_location(spark, "quarantine")
-    accepted, quarantined = quality.write_quarantine(trips_in(spark, data_dir), path)
-    both = spark.read.parquet(accepted).withColumn("status", F.lit("accepted")).unionByName(
-        spark.read.parquet(quarantined).withColumn("status", F.lit("quarantined"))
-    )
-    return both.select(*TRIP_TABLE_COLUMNS, "status", "reasons")
+    quality.write_quarantine(trips_in(spark, data_dir), path)
+    return quality.read_classified(spark, path)
 
 
 def trip_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

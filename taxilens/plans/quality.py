@@ -11,12 +11,13 @@ across a third of all rows reaches the reducer as one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from taxilens.functions import as_money, file_month, pickup_month_key
 from taxilens.operators.lookup import checked_lookup
-from taxilens.sources.tables import FARE_COMPONENTS, TRIP_COLUMNS, TRIP_TABLE_COLUMNS
+from taxilens.sources.tables import FARE_COMPONENTS, TRIP_COLUMNS, TRIP_SCHEMA, TRIP_TABLE_COLUMNS
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -68,6 +69,16 @@ def classify_trips(trips: DataFrame) -> DataFrame:
     return out.select(*TRIP_TABLE_COLUMNS, status.alias("status"), "reasons")
 
 
+CLASSIFIED_SCHEMA = StructType(
+    TRIP_SCHEMA.fields + [StructField("status", StringType(), True), StructField("reasons", ArrayType(StringType()), True)]
+)
+
+
+def read_classified(spark: SparkSession, path: str) -> DataFrame:
+    """Both tables written by :func:`write_quarantine`, with ``status`` (works when either is empty)."""
+    return spark.read.schema(CLASSIFIED_SCHEMA).parquet(path).select(*TRIP_TABLE_COLUMNS, "status", "reasons")
+
+
 def write_quarantine(trips: DataFrame, path: str) -> tuple[str, str]:
     """Classify ``trips`` in one pass and write accepted and quarantined rows as two tables.
 

@@ -15,14 +15,12 @@ under the same name add nothing.
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from taxilens.sources.csv_lines import PARSED_COLUMNS, classify_lines
+from taxilens.sources.raw_files import relative_name
 from taxilens.streaming.common import read_batches, run_to_completion, write_batch_partition
 from taxilens.workspace import materialize
 
@@ -41,7 +39,7 @@ def landing_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing_dir).select(F.input_file_name().alias("path"), "value")
-    name = F.regexp_extract(F.col("path"), _escape(_path_part(landing_dir)) + "/(.*)$", 1)
+    name = relative_name(F.col("path"), landing_dir)
     text = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     exploded = files.select(name.alias("file_name"), F.posexplode(F.split(text, r"\r?\n", -1)).alias("pos", "line"))
     return exploded.select(
@@ -49,20 +47,6 @@ def landing_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     )
 
 
-def _path_part(uri: str) -> str:
-    """The path of a folder URI without scheme and authority (``s3a://b/x`` → ``/x``; local paths made absolute)."""
-    m = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/]*(/.*)?$", uri)
-    if m:
-        return (m.group(1) or "").rstrip("/")
-    if uri.startswith("file:"):
-        return "/" + uri[len("file:"):].lstrip("/").rstrip("/")
-    return os.path.abspath(uri).rstrip("/")
-
-
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\/" else ch for ch in text)
-
-
 def ingest_batch(batch: DataFrame, batch_id: int, trips_path: str, quarantine_path: str, registry_path: str) -> None:
     """Parse one micro-batch of whole files and append its rows, skipping files ingested before."""
     spark = batch.sparkSession

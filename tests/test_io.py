@@ -179,3 +179,33 @@ def test_monthly_refresh_twice_gives_identical_tables(spark, scratch_dir, small_
     assert first.excluded_rows == second.excluded_rows > 0
     assert first.file_rows == trips.where(F.col("source_file") == "raw/2024-01.csv").count()
     assert second.partition.count() == first.file_rows - first.excluded_rows
+
+
+def test_raw_csv_files_read_in_place_match_the_line_parser(spark, scratch_dir, small_dir):
+    from taxilens.sources import raw_files
+    from taxilens.sources.tables import csv_lines_in
+
+    lines = csv_lines_in(spark, small_dir)
+    by_file = {}
+    for r in lines.select("file_name", "line_number", "line").collect():
+        by_file.setdefault(r["file_name"], []).append((r["line_number"], r["line"]))
+    root = os.path.join(scratch_dir, "landing")
+    for name, rows in by_file.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("\n".join(text for _, text in sorted(rows)) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")  # force several splits per file
+    try:
+        read = raw_files.read_lines(spark, root)
+        got_lines = sorted((r["file_name"], r["line_number"], r["line"]) for r in read.collect())
+        parsed = sorted(map(str, raw_files.scan_trip_csv(spark, root).collect()))
+        month = sorted(map(str, raw_files.scan_month_files(spark, root, "2024-01").collect()))
+        nothing = raw_files.scan_month_files(spark, root, "2030-01").count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got_lines == sorted((r["file_name"], r["line_number"], r["line"]) for r in lines.collect())
+    assert parsed == sorted(map(str, csv_lines.parse_trip_csv(lines).collect()))
+    assert month == sorted(map(str, csv_lines.read_month_file(lines, "2024-01").collect()))
+    assert nothing == 0
