@@ -164,7 +164,9 @@ def load_month_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = run_warehouse(spark, "trip_table")
     trips = trips_in(spark, data_dir)
     for month in months_between("2023-11", "2024-04"):
-        refresh.load_month_partition(spark, refresh.file_rows(trips, month), wh.trip_table, wh.trip_location, month)
+        refresh.load_month_partition(
+            spark, refresh.file_rows(trips, month), wh.trip_table, wh.trip_location, month, count_excluded=False
+        )
     return spark.table(wh.trip_table)
 
 

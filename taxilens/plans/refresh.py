@@ -58,21 +58,33 @@ def file_rows(trips: DataFrame, month: str) -> DataFrame:
     return trips.where(F.col("source_file") == F.lit(f"raw/{month}.csv"))
 
 
-def load_month_partition(spark: SparkSession, rows: DataFrame, table: str, location: str, month: str) -> int:
+def load_month_partition(
+    spark: SparkSession, rows: DataFrame, table: str, location: str, month: str, count_excluded: bool = True
+) -> int | None:
     """Load ``rows`` into partition ``month`` of ``table`` (created if missing); return rows left out.
 
     Only rows whose pickup lies in ``month`` are loaded; the partition is
     replaced as a whole, so loading twice leaves no duplicates and loading no
-    rows leaves it empty. Other partitions are never touched.
+    rows leaves it empty. Other partitions are never touched. Counting the
+    rows left out costs a second pass over ``rows``; with
+    ``count_excluded=False`` it is skipped and ``None`` is returned.
     """
+    if not count_excluded:
+        _replace_with_month_rows(spark, rows, table, location, month)
+        return None
     return load_month_rows(spark, rows, table, location, month)[1]
 
 
-def load_month_rows(spark: SparkSession, rows: DataFrame, table: str, location: str, month: str) -> tuple[int, int]:
-    """Like :func:`load_month_partition`; returns ``(rows given, rows left out)`` from one counting pass."""
+def _replace_with_month_rows(spark: SparkSession, rows: DataFrame, table: str, location: str, month: str) -> DataFrame:
     rows = rows.select(*TRIP_TABLE_COLUMNS)
     create_month_table(spark, table, rows, location)
     replace_month(spark, table, rows.where(in_month(PICKUP, month)), month)
+    return rows
+
+
+def load_month_rows(spark: SparkSession, rows: DataFrame, table: str, location: str, month: str) -> tuple[int, int]:
+    """Like :func:`load_month_partition`; returns ``(rows given, rows left out)`` from one counting pass."""
+    rows = _replace_with_month_rows(spark, rows, table, location, month)
     inside = F.coalesce(in_month(PICKUP, month), F.lit(False))
     counts = rows.agg(F.count(F.lit(1)).alias("n"), F.count_if(~inside).alias("out")).first()
     return counts["n"], counts["out"]
@@ -145,7 +157,9 @@ def backfill_months(
     for month in months:
         if month in done:
             continue
-        load_month_partition(spark, file_rows(trips, month), warehouse.trip_table, warehouse.trip_location, month)
+        load_month_partition(
+            spark, file_rows(trips, month), warehouse.trip_table, warehouse.trip_location, month, count_excluded=False
+        )
         publish_rollup_month(spark, warehouse, month)
         record_completed(spark, progress_path, month)
         done.add(month)
