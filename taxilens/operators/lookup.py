@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
+# Salt buckets for the shuffle-join fallback: a hot key's rows spread over this many tasks.
+DEFAULT_SALT_BUCKETS = 16
 
 
 class RepeatedKeyError(ValueError):
@@ -41,19 +43,31 @@ def join_lookup(
     columns: dict[str, str],
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    salt_buckets: int = DEFAULT_SALT_BUCKETS,
 ) -> DataFrame:
     """Attach ``lookup`` columns (renamed by ``columns``: source → output) to ``facts``.
 
     ``how='left'`` keeps every fact row (NULL labels when unmatched);
     ``how='inner'`` drops facts whose key is NULL or unmatched.
+
+    A lookup proven small is broadcast. A larger one is joined by shuffle with
+    a salted key: each fact row gets a bucket from a hash of its own values
+    (deterministic, so a retried task sends rows where they went before) and
+    the lookup is replicated once per bucket, so the rows of one hot key
+    (an airport zone, say) are spread over ``salt_buckets`` tasks.
     """
     _, small = checked_lookup(lookup, lookup_key, max_broadcast_rows)
     side_key = f"__lk_{fact_key}"
     side = lookup.select(F.col(lookup_key).alias(side_key), *[F.col(s).alias(o) for s, o in columns.items()])
     if small:
-        side = F.broadcast(side)
-    joined = facts.join(side, facts[fact_key] == side[side_key], how)
-    return joined.drop(side_key)
+        joined = facts.join(F.broadcast(side), facts[fact_key] == side[side_key], how)
+        return joined.drop(side_key)
+    salt = "__lk_salt"
+    salted_facts = facts.withColumn(salt, F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]), F.lit(salt_buckets)))
+    salted_side = side.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long"))))
+    cond = (salted_facts[fact_key] == salted_side[side_key]) & (salted_facts[salt] == salted_side[salt])
+    joined = salted_facts.join(salted_side, cond, how)
+    return joined.drop(salted_side[salt]).drop(salted_facts[salt]).drop(side_key)
 
 
 PICKUP_LABELS = {"Borough": "pu_borough", "Zone": "pu_zone", "service_zone": "pu_service_zone"}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from taxilens.functions import as_money, file_month, pickup_month_key
-from taxilens.operators.lookup import checked_lookup
+from taxilens.operators.lookup import checked_lookup, join_lookup
 from taxilens.sources.tables import FARE_COMPONENTS, TRIP_COLUMNS, TRIP_SCHEMA, TRIP_TABLE_COLUMNS
 
 PICKUP = "tpep_pickup_datetime"
@@ -94,11 +94,9 @@ def write_quarantine(trips: DataFrame, path: str) -> tuple[str, str]:
 # --- per-file checks ----------------------------------------------------------------
 
 def _known(df: DataFrame, zones: DataFrame, key: str, flag: str) -> DataFrame:
-    ids, small = checked_lookup(zones, "LocationID")
-    side = ids.select(F.col("LocationID").alias(f"__k_{flag}")).distinct().withColumn(flag, F.lit(True))
-    if small:
-        side = F.broadcast(side)
-    joined = df.join(side, df[key] == side[f"__k_{flag}"], "left").drop(f"__k_{flag}")
+    """``df`` plus boolean ``flag``: whether ``key`` is a LocationID of the lookup."""
+    ids = zones.select("LocationID", F.lit(True).alias("known"))
+    joined = join_lookup(df, ids, key, "LocationID", {"known": flag})
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

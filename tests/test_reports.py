@@ -128,3 +128,19 @@ def test_zone_insights_agree_with_the_standalone_queries(spark, small_dir):
 
     mondays = [r["trip_date"] for r in insights.week_start_dates(trips).collect()]
     assert sorted(r["trip_date"] for r in parts["week_start_dates"]) == mondays
+
+
+def test_lookup_join_fallback_salts_and_gives_the_same_rows(spark, small_dir):
+    from taxilens.operators.lookup import join_lookup
+    from taxilens.sources.tables import trips_in, zones_in
+
+    trips, zones = trips_in(spark, small_dir), zones_in(spark, small_dir)
+    labels = {"Borough": "pu_borough", "Zone": "pu_zone"}
+    broadcast = join_lookup(trips, zones, "PULocationID", "LocationID", labels)
+    salted = join_lookup(trips, zones, "PULocationID", "LocationID", labels, max_broadcast_rows=1)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan or "__lk_salt" in plan
+    assert salted.columns == broadcast.columns
+    assert sorted(map(str, salted.collect())) == sorted(map(str, broadcast.collect()))
+    inner = join_lookup(trips, zones, "PULocationID", "LocationID", labels, how="inner", max_broadcast_rows=1)
+    assert inner.count() == join_lookup(trips, zones, "PULocationID", "LocationID", labels, how="inner").count()
