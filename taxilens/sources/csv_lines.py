@@ -8,7 +8,8 @@ whole-stage code generation on the executors:
 
 * each file's header is reduced to one small row holding, per trip column,
   the 1-based position of that column in the header (0 when absent); that
-  table has one row per file and is broadcast after a size check;
+  table has one row per file and is broadcast after a size check (a salted
+  shuffle join otherwise);
 * each data line is split at every comma, surrounding double quotes are
   removed, empty fields become NULL, and each trip column picks its field by
   position;
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from taxilens.operators.lookup import checked_lookup
+from taxilens.operators.lookup import join_lookup
 from taxilens.workspace import ensure_checkpoint_dir
 
 # Header names of the trip columns (matched case-insensitively), output name and kind.
@@ -121,9 +122,11 @@ def bound_lines(lines: DataFrame, max_broadcast_rows: int = 100_000) -> DataFram
     ``raw_<column>`` for each trip column.
     """
     headers = header_positions(lines)
-    _, small = checked_lookup(headers, "file_name", max_broadcast_rows)
     data = lines.where(F.col("line_number") > 1).select("file_name", "line_number", "line")
-    joined = data.join(F.broadcast(headers) if small else headers, "file_name", "left")
+    # One header row per file: broadcast after a size check, else a salted
+    # shuffle join (one file may hold a large share of all lines).
+    carried = {c: c for c in headers.columns if c != "file_name"}
+    joined = join_lookup(data, headers, "file_name", "file_name", carried, max_broadcast_rows=max_broadcast_rows)
     fields = F.transform(split_fields(F.col("line")), lambda f: F.nullif(f, F.lit("")))
     joined = joined.withColumn("fields", fields)
     raw = {
