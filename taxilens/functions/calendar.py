@@ -135,3 +135,18 @@ def hour_start(ts: Column | str) -> Column:
     """The wall-clock hour a timestamp falls in, as ``TIMESTAMP_NTZ`` (no zone or daylight-saving shift)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock timestamp, ignoring the session time zone.
+
+    Differences of these values are true wall-clock durations: unlike
+    ``timestamp_diff``, which goes through the session zone, they never gain
+    or lose an hour across a daylight-saving change.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    as_utc = F.make_timestamp(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+        F.extract(F.lit("SECONDS"), ts), F.lit("UTC"),
+    )
+    return F.unix_micros(as_utc)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions import as_money, exact_mean, exact_sum, iso_dow, month_bounds, month_days
+from taxilens.functions.calendar import wall_micros
 from taxilens.operators.lookup import with_pickup_zone, join_lookup
 from taxilens.operators.ranking import top_k_per_group
 from taxilens.plans.report import DEFAULT_MONTH, PICKUP, month_trips
@@ -295,7 +296,7 @@ def day_type_hourly_profile(spark: SparkSession, trips: DataFrame, month: str =
 
 def trip_duration_by_hour(trips: DataFrame, max_minutes: float = 1440.0) -> DataFrame:
     """Mean, count and maximum trip duration (minutes) per pickup hour over plausible durations."""
-    us = F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col("tpep_dropoff_datetime"))
+    us = wall_micros("tpep_dropoff_datetime") - wall_micros(PICKUP)
     both = trips.where(F.col(PICKUP).isNotNull() & F.col("tpep_dropoff_datetime").isNotNull()).select(
         F.hour(PICKUP).cast("int").alias("hour"), us.alias("us")
     )

@@ -39,7 +39,7 @@ def hourly_window_counts(trips: DataFrame) -> DataFrame:
         F.col("w.start").alias("window_start"),
         "trip_count",
         F.col("rev").cast("double").alias("total_revenue"),
-        F.date_format(F.col("w.start"), "yyyy-MM-dd").alias("window_date"),
+        F.to_date(F.col("w.start")).cast("string").alias("window_date"),
     )
 
 
@@ -129,7 +129,7 @@ def sliding_zone_counts(trips: DataFrame, length: str = "15 minutes", slide: str
         "pu_location_id",
         F.col("w.start").alias("window_start"),
         "trip_count",
-        F.date_format(F.col("w.start"), "yyyy-MM-dd").alias("window_date"),
+        F.to_date(F.col("w.start")).cast("string").alias("window_date"),
     )
 
 

@@ -144,3 +144,27 @@ def test_lookup_join_fallback_salts_and_gives_the_same_rows(spark, small_dir):
     assert sorted(map(str, salted.collect())) == sorted(map(str, broadcast.collect()))
     inner = join_lookup(trips, zones, "PULocationID", "LocationID", labels, how="inner", max_broadcast_rows=1)
     assert inner.count() == join_lookup(trips, zones, "PULocationID", "LocationID", labels, how="inner").count()
+
+
+def test_wall_clock_results_ignore_the_session_time_zone(spark):
+    from pyspark.sql import functions as F
+
+    from taxilens.plans.analytics import trip_duration_by_hour
+    from taxilens.sources.tables import TRIP_SCHEMA
+    from tests.conftest import trip
+
+    # Made-up trips on the night clocks spring forward in New York: 02:30 does not exist there.
+    rows = [
+        trip(1, "2024-03-10 02:30:00", 1, 2, 1.0, 1, 5.0, 6.0, dropoff="2024-03-10 02:50:00"),
+        trip(1, "2024-03-10 01:50:00", 1, 2, 1.0, 1, 5.0, 6.0, dropoff="2024-03-10 03:10:00"),
+    ]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(rows, TRIP_SCHEMA)
+        got = {r["hour"]: (r["trip_count"], r["avg_minutes"]) for r in trip_duration_by_hour(df).collect()}
+        hours = sorted(r[0] for r in df.select(F.hour("tpep_pickup_datetime")).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == {1: (1, 80.0), 2: (1, 20.0)}
+    assert hours == [1, 2]
