@@ -35,6 +35,13 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= DEFAULT_MAX_BROADCAST_ROWS else df
 
 
+def _relabel(labels: DataFrame, merges: DataFrame, n: int) -> DataFrame:
+    """Labels after moving every community in ``merges.label`` to ``merges.merged``."""
+    return labels.join(_maybe_broadcast(merges, n), "label", "left").select(
+        "node", "k", F.coalesce("merged", "label").alias("label")
+    )
+
+
 # Id of the virtual node that gathers the rank of nodes without out-edges and
 # hands it back to every node; zone ids are ``int``, so it never collides.
 SINK = -(1 << 40)
@@ -121,39 +128,21 @@ def zone_flow_rank(
     )
 
 
-def _modularity(undirected: DataFrame, labels: DataFrame, two_m: float, n: int) -> float:
-    """Newman modularity of a labelling: internal weight share minus the expected share."""
-    side = labels.select("node", "label")
-    inside = (
-        undirected.join(_maybe_broadcast(side.toDF("src", "src_label"), n), "src")
-        .join(_maybe_broadcast(side.toDF("dst", "dst_label"), n), "dst")
-        .where(F.col("src_label") == F.col("dst_label"))
-        .agg(F.sum("w"))
-        .first()[0]
-        or 0.0
-    )
-    spread = labels.groupBy("label").agg(F.sum("k").alias("kk")).agg(F.sum(F.col("kk") * F.col("kk"))).first()[0] or 0.0
-    return inside / two_m - spread / (two_m * two_m)
-
-
-def zone_communities(trips: DataFrame, max_rounds: int = 30, patience: int = 3) -> DataFrame:
-    """Communities of zones with dense mutual trip flow, by modularity label propagation.
+def zone_communities(trips: DataFrame, max_rounds: int = 20) -> DataFrame:
+    """Communities of zones with dense mutual trip flow, by greedy modularity merging.
 
     Edges are made undirected (``w(u,v) = trips u→v + trips v→u``, self loops
-    ignored). Every zone starts in its own community. In each round a zone
-    moves to the neighbouring community with the largest modularity gain
-    ``w(u, C) - k_u * K_C / 2m`` (``k_u`` the zone's weight, ``K_C`` the
-    community's total weight without ``u``, ``m`` the total edge weight),
-    smallest community id on ties; it stays when no move gains. Zones update
-    in two alternating halves to damp the conflicts of synchronous moves, and
-    the labelling with the highest modularity seen is kept: rounds stop when
-    modularity has not improved for ``patience`` rounds, or after
-    ``max_rounds``.
-    Returns per zone its ``community`` (the smallest zone id in it), the
-    community's zone count, the zone's trip weight and the share of that
-    weight that stays inside its community.
+    ignored). Every zone starts as its own community. Each round computes,
+    for every pair of communities joined by flow, the modularity gain of
+    merging them, ``ΔQ ∝ e_AB / 2m - K_A K_B / (2m)²`` (``e_AB`` the flow
+    between them, ``K`` their total weights, ``m`` the total edge weight);
+    every community picks its best partner, and pairs that pick each other
+    merge into the smaller id. Merged pairs are disjoint, so their gains add
+    up and modularity rises every round. Rounds stop when no merge gains, or
+    after ``max_rounds``. Returns per zone its ``community`` (the smallest
+    zone id in it), the community's zone count, the zone's trip weight and
+    the share of that weight that stays inside its community.
     """
-    spark = trips.sparkSession
     directed = flow_edges(trips).where(F.col("src") != F.col("dst"))
     both = directed.unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
     undirected = materialize(both.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w")), "flow_undirected")
@@ -166,46 +155,34 @@ def zone_communities(trips: DataFrame, max_rounds: int = 30, patience: int = 3)
         .select("node", F.coalesce("k", F.lit(0.0)).alias("k"), F.col("node").alias("label")),
         "flow_labels",
     )
-    if two_m == 0:
-        max_rounds = 0
-    best_q, best_labels, stale = (_modularity(undirected, labels, two_m, n) if two_m else 0.0), labels, 0
-    for round_no in range(max_rounds):
-        totals = labels.groupBy("label").agg(F.sum("k").alias("comm_k"))
-        links = undirected.join(_maybe_broadcast(labels.select(F.col("node").alias("dst"), "label"), n), "dst").groupBy(
-            F.col("src").alias("node"), "label"
-        ).agg(F.sum("w").alias("w_in"))
-        me = labels.select("node", "k", F.col("label").alias("own"))
-        # Candidates: neighbouring communities, plus the zone's own community.
-        cands = links.unionByName(labels.select("node", "label", F.lit(0.0).alias("w_in")))
-        cands = cands.groupBy("node", "label").agg(F.sum("w_in").alias("w_in"))
-        scored = (
-            cands.join(_maybe_broadcast(me, n), "node")
-            .join(_maybe_broadcast(totals, n), "label")
-            .select(
-                "node", "label", "own",
-                (F.col("w_in") - F.col("k") * (F.col("comm_k") - F.when(F.col("label") == F.col("own"), F.col("k")).otherwise(0.0)) / F.lit(two_m)).alias("gain"),
-            )
+    for _ in range(max_rounds if two_m else 0):
+        side = labels.select("node", "label")
+        between = (
+            undirected.join(_maybe_broadcast(side.toDF("src", "a"), n), "src")
+            .join(_maybe_broadcast(side.toDF("dst", "b"), n), "dst")
+            .where(F.col("a") != F.col("b"))
+            .groupBy("a", "b")
+            .agg(F.sum("w").alias("e"))
+        )
+        totals = labels.groupBy("label").agg(F.sum("k").alias("weight"))
+        gains = (
+            between.join(_maybe_broadcast(totals.toDF("a", "ka"), n), "a")
+            .join(_maybe_broadcast(totals.toDF("b", "kb"), n), "b")
+            .select("a", "b", (F.col("e") / F.lit(two_m) - F.col("ka") * F.col("kb") / F.lit(two_m * two_m)).alias("gain"))
+            .where(F.col("gain") > 0)
         )
-        # Highest gain wins; on ties the own community, then the smaller id.
-        best = scored.groupBy("node").agg(
-            F.max(F.struct("gain", (F.col("label") == F.col("own")).alias("stay"), (-F.col("label")).alias("neg"))).alias("b")
-        ).select("node", (-F.col("b.neg")).alias("best"))
-        turn = (F.xxhash64("node") % 2 + 2) % 2 == round_no % 2
-        # Each round reads the labels several times, so every round is written.
-        new = materialize(
-            labels.join(_maybe_broadcast(best, n), "node", "left")
-            .select("node", "k", F.col("label").alias("old"), F.when(turn, F.coalesce("best", "label")).otherwise(F.col("label")).alias("label")),
-            "flow_labels",
+        # Best partner per community: largest gain, then the smaller id.
+        best = gains.groupBy("a").agg(F.max(F.struct("gain", (-F.col("b")).alias("neg"))).alias("p")).select(
+            "a", (-F.col("p.neg")).alias("b")
         )
-        labels = new.drop("old")
-        q = _modularity(undirected, labels, two_m, n)
-        if q > best_q + 1e-12:
-            best_q, best_labels, stale = q, labels, 0
-        else:
-            stale += 1
-        if stale >= patience:
+        mutual = best.alias("x").join(best.alias("y"), (F.col("x.a") == F.col("y.b")) & (F.col("x.b") == F.col("y.a")))
+        merges = materialize(
+            mutual.select(F.col("x.a").alias("label"), F.least(F.col("x.a"), F.col("x.b")).alias("merged")), "flow_merges"
+        )
+        if merges.limit(1).count() == 0:
             break
-    labels = best_labels
+        labels = materialize(_relabel(labels, merges, n), "flow_labels")
+
     # Name each community by its smallest member id.
     names = labels.groupBy("label").agg(F.min("node").alias("community"), F.count(F.lit(1)).alias("community_zones"))
     member = labels.join(_maybe_broadcast(names, n), "label").select("node", "community", "community_zones")
