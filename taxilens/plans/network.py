@@ -135,15 +135,17 @@ def zone_communities(trips: DataFrame, max_rounds: int = 20) -> DataFrame:
     ignored). Every zone starts as its own community. Each round computes,
     for every pair of communities joined by flow, the modularity gain of
     merging them, ``ΔQ ∝ e_AB / 2m - K_A K_B / (2m)²`` (``e_AB`` the flow
-    between them, ``K`` their total weights, ``m`` the total edge weight);
-    every community picks its best partner, and pairs that pick each other
-    merge into the smaller id. Merged pairs are disjoint, so their gains add
-    up and modularity rises every round. Rounds stop when no merge gains, or
+    between them, ``K`` their total weights, ``m`` the total edge weight).
+    Among partners with a positive gain, every community picks the one with
+    the most flow relative to what the two sizes predict, and pairs that pick
+    each other merge into the smaller id. Merged pairs are disjoint and each
+    has a positive gain, so their gains add up and modularity rises every
+    round. Rounds stop when no merge gains, or
     after ``max_rounds``. Returns per zone its ``community`` (the smallest
     zone id in it), the community's zone count, the zone's trip weight and
     the share of that weight that stays inside its community.
     """
-    directed = flow_edges(trips).where(F.col("src") != F.col("dst"))
+    directed = materialize(flow_edges(trips), "flow_edges").where(F.col("src") != F.col("dst"))
     both = directed.unionByName(directed.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w"))
     undirected = materialize(both.groupBy("src", "dst").agg(F.sum("w").cast("double").alias("w")), "flow_undirected")
     nodes = materialize(flow_nodes(trips), "flow_nodes")
@@ -168,12 +170,21 @@ def zone_communities(trips: DataFrame, max_rounds: int = 20) -> DataFrame:
         gains = (
             between.join(_maybe_broadcast(totals.toDF("a", "ka"), n), "a")
             .join(_maybe_broadcast(totals.toDF("b", "kb"), n), "b")
-            .select("a", "b", (F.col("e") / F.lit(two_m) - F.col("ka") * F.col("kb") / F.lit(two_m * two_m)).alias("gain"))
+            .select(
+                "a", "b",
+                (F.col("e") / F.lit(two_m) - F.col("ka") * F.col("kb") / F.lit(two_m * two_m)).alias("gain"),
+                (F.col("e") * F.lit(two_m) / (F.col("ka") * F.col("kb"))).alias("lift"),
+            )
             .where(F.col("gain") > 0)
         )
-        # Best partner per community: largest gain, then the smaller id.
-        best = gains.groupBy("a").agg(F.max(F.struct("gain", (-F.col("b")).alias("neg"))).alias("p")).select(
-            "a", (-F.col("p.neg")).alias("b")
+        # Best partner per community: the largest flow relative to what the two
+        # sizes predict (so small communities pair up instead of all chasing
+        # the busiest one), then the smaller id. Only positive-gain pairs compete.
+        best = materialize(
+            gains.groupBy("a").agg(F.max(F.struct("lift", (-F.col("b")).alias("neg"))).alias("p")).select(
+                "a", (-F.col("p.neg")).alias("b")
+            ),
+            "flow_proposals",
         )
         mutual = best.alias("x").join(best.alias("y"), (F.col("x.a") == F.col("y.b")) & (F.col("x.b") == F.col("y.a")))
         merges = materialize(
