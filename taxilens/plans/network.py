@@ -180,12 +180,10 @@ def zone_communities(trips: DataFrame, max_rounds: int = 20) -> DataFrame:
         # Best partner per community: the largest flow relative to what the two
         # sizes predict (so small communities pair up instead of all chasing
         # the busiest one), then the smaller id. Only positive-gain pairs compete.
-        best = materialize(
-            gains.groupBy("a").agg(F.max(F.struct("lift", (-F.col("b")).alias("neg"))).alias("p")).select(
-                "a", (-F.col("p.neg")).alias("b")
-            ),
-            "flow_proposals",
+        best = gains.groupBy("a").agg(F.max(F.struct("lift", (-F.col("b")).alias("neg"))).alias("p")).select(
+            "a", (-F.col("p.neg")).alias("b")
         )
+        # Both sides of this self-join are the same plan; Spark shuffles it once.
         mutual = best.alias("x").join(best.alias("y"), (F.col("x.a") == F.col("y.b")) & (F.col("x.b") == F.col("y.a")))
         merges = materialize(
             mutual.select(F.col("x.a").alias("label"), F.least(F.col("x.a"), F.col("x.b")).alias("merged")), "flow_merges"
