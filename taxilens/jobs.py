@@ -12,12 +12,11 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from taxilens.functions import in_month, months_between
 from taxilens.plans import analytics, highlights, insights, models, network, quality, refresh, report, rollup, sketches
 from taxilens.sources import csv_lines
-from taxilens.sources.tables import TRIP_SCHEMA, TRIP_TABLE_COLUMNS, csv_lines_in, table_path, trips_in, zones_in
+from taxilens.sources.tables import TRIP_SCHEMA, csv_lines_in, table_path, trips_in, zones_in
 from taxilens.streaming import aggregates as stream_aggregates
 from taxilens.streaming import dedupe as stream_dedupe
 from taxilens.streaming import ingest as stream_ingest
