@@ -58,3 +58,27 @@ def test_no_python_udf_in_the_plan(run, name):
 def test_unknown_zone_ids_scans_trips_once(run):
     text = formatted(run("unknown_zone_ids"))
     assert text.count("trips.parquet]") == 1
+
+
+def test_published_month_is_read_by_partition_pruning(spark, scratch_dir, edge_trips):
+    import os
+
+    from taxilens.plans import refresh
+    from taxilens.sources.warehouse import month_partition
+    from taxilens.workspace import new_table_name
+
+    table = new_table_name("trips")
+    loc = os.path.join(scratch_dir, "trips")
+    refresh.load_month_partition(spark, refresh.file_rows(edge_trips, "2024-01"), table, loc, "2024-01")
+    text = formatted(month_partition(spark, table, "2024-01"))
+    assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text and "= 2024)" in text
+
+
+def test_monthly_report_scans_the_trips_once(spark, small_dir):
+    from taxilens.plans import report
+    from taxilens.sources.tables import trips_in, zones_in
+
+    df = report.monthly_report(trips_in(spark, small_dir), zones_in(spark, small_dir))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("trips.parquet") == 1
