@@ -126,9 +126,9 @@ def file_month(source_file: Column | str) -> Column:
 
 
 def pickup_month_key(ts: Column | str) -> Column:
-    """``'YYYY-MM'`` key of a pickup, for comparing against a file's month."""
+    """``'YYYY-MM'`` key of a pickup, for comparing against a file's month (NULL for a NULL pickup)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
 def hour_start(ts: Column | str) -> Column:
@@ -150,3 +150,19 @@ def wall_micros(ts: Column | str) -> Column:
         F.extract(F.lit("SECONDS"), ts), F.lit("UTC"),
     )
     return F.unix_micros(as_utc)
+
+
+def period_keys(ts: Column | str) -> dict[str, Column]:
+    """Text keys of a wall-clock timestamp: ``day`` (``YYYY-MM-DD``), ``period`` (``YYYY-MM``), ``year`` and ``month`` (two digits).
+
+    Built from the calendar fields, not from ``date_format`` on the timestamp,
+    so no session time zone is involved.
+    """
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    present = ts.isNotNull()
+    return {
+        "day": F.to_date(ts).cast("string"),
+        "period": F.when(present, F.format_string("%04d-%02d", F.year(ts), F.month(ts))),
+        "year": F.when(present, F.format_string("%04d", F.year(ts))),
+        "month": F.when(present, F.format_string("%02d", F.month(ts))),
+    }

@@ -168,3 +168,14 @@ def test_wall_clock_results_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == {1: (1, 80.0), 2: (1, 20.0)}
     assert hours == [1, 2]
+
+
+def test_period_keys_are_zero_padded_text(spark):
+    from pyspark.sql import functions as F
+
+    from taxilens.functions.calendar import period_keys
+
+    df = spark.createDataFrame([("2024-03-05 07:08:09",), (None,)], "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+    rows = df.select(*[c.alias(k) for k, c in period_keys("t").items()]).collect()
+    assert tuple(rows[0]) == ("2024-03-05", "2024-03", "2024", "03")
+    assert tuple(rows[1]) == (None, None, None, None)
