@@ -125,3 +125,21 @@ def test_csv_ingest_from_landing_files_is_exactly_once(spark, scratch_dir):
     ).first()
     first = got.where((F.col("file_name") == "raw/2024-01/part-00000.csv") & (F.col("line_number") == 2)).first()
     assert first == expected
+
+
+def test_hourly_stream_restarted_midway_equals_batch(spark, parts, scratch_dir):
+    from taxilens.functions.calendar import hour_start
+    from taxilens.functions.money import exact_sum
+
+    trips, pieces = parts
+    landing, table, cp = (os.path.join(scratch_dir, x) for x in ("landing", "hourly", "cp"))
+    for i, p in enumerate(pieces[:2]):
+        _land(p, landing, i)
+    aggregates.stream_hourly_trips(file_stream(spark, landing, TRIP_SCHEMA, 1), table, cp)
+    for i, p in enumerate(pieces[2:], start=2):
+        _land(p, landing, i)
+    aggregates.stream_hourly_trips(file_stream(spark, landing, TRIP_SCHEMA, 1), table, cp)
+    want = trips.where(F.col("tpep_pickup_datetime").isNotNull()).groupBy(hour_start("tpep_pickup_datetime").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("trip_count"), exact_sum("total_amount").alias("total_revenue")
+    )
+    assert _rows(aggregates.read_hourly_trips(spark, table)) == _rows(want)
