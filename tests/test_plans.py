@@ -82,3 +82,9 @@ def test_monthly_report_scans_the_trips_once(spark, small_dir):
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert final.count("trips.parquet") == 1
+
+
+def test_enrichment_never_shuffles_the_trips(run):
+    text = plan_of(run("enrich_trips"))
+    assert text.count("BroadcastHashJoin") == 2
+    assert "Exchange hashpartitioning" not in text
