@@ -57,7 +57,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: tuple[int, in
     return docs.join(F.broadcast(some[0].union(some[1])), "id").select("text", "label")
 
 
-def train(sample: DataFrame, positive_share: float, dimension: int = 8, epochs: int = 80, rare: int = 40, common: float = 0.2, decay: float = 1e-5) -> ToxicityModel:
+def train(sample: DataFrame, positive_share: float, dimension: int = 8, epochs: int = 60, rare: int = 40, common: float = 0.2, decay: float = 1e-5) -> ToxicityModel:
     """Fit embeddings and softmax on a bounded sample (``text``, ``label``).
 
     ``positive_share`` is the share of label 1 among all labelled rows, which the
@@ -101,7 +101,7 @@ def train(sample: DataFrame, positive_share: float, dimension: int = 8, epochs:
     return ToxicityModel(weights, float(parts[2][0]))
 
 
-def fitted(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (3500, 1500)) -> ToxicityModel:
+def fitted(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (2400, 1200)) -> ToxicityModel:
     """Train on at most ``per_class`` labelled documents without and with toxicity.
 
     ``docs`` has ``id`` and ``text``, ``labels`` has ``id`` and ``label``.
