@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.llm.rows import ROW, picked, settled
@@ -120,6 +120,11 @@ def _again(place: np.ndarray, row: np.ndarray, start: np.ndarray, *content: np.n
     return order[1:][same]
 
 
+def _place() -> Column:
+    """What orders documents: their id, null before all others."""
+    return F.coalesce(F.col("id").cast("long"), F.lit(-(1 << 63))).alias("place")
+
+
 def _whole_stretches(texts: DataFrame, length: int) -> DataFrame:
     """Compare stretches by their hashes.
 
@@ -176,7 +181,10 @@ def _sort_group(rows: pa.Table, length: int) -> pa.RecordBatch:
 
 
 def _sorted_stretches(texts: DataFrame, known: DataFrame, length: int) -> DataFrame:
-    """Bring the text of ``open`` stretches together by seed and sort it: ``more`` repeats for each row."""
+    """Bring the text of ``open`` stretches together by seed and sort it: ``more`` repeats for each row.
+
+    ``texts`` is shuffled by row key just as for the final cut, so Spark does it once.
+    """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,7 +220,7 @@ def _sorted_stretches(texts: DataFrame, known: DataFrame, length: int) -> DataFr
             yield _sort_group(held.combine_chunks(), length)
 
     asked = known.where(F.size("open") > 0).select(ROW, "open")
-    parts = texts.join(asked, ROW).mapInArrow(gather, f"{ROW} long, place long, key long, start long, count long, part binary")
+    parts = texts.join(asked, ROW).select(ROW, _place(), "text", "open").mapInArrow(gather, f"{ROW} long, place long, key long, start long, count long, part binary")
     sorted_ = parts.repartition("key").sortWithinPartitions("key").mapInArrow(sort, f"{ROW} long, start long, count long")
     return sorted_.groupBy(ROW).agg(F.collect_list(F.struct("start", "count")).alias("more"))
 
@@ -223,8 +231,8 @@ def drop_repeated_bytes(docs: DataFrame, id_column: str = "doc_id", text_column:
     ``length`` is at least 64 and at most 200.
     """
     rows = picked(docs, id=id_column, text=text_column)
-    texts = rows.select(ROW, "id", F.coalesce(F.col("id").cast("long"), F.lit(-(1 << 63))).alias("place"), F.coalesce("text", F.lit("")).alias("text"))
-    known = _whole_stretches(texts.select(ROW, "place", "text"), length)
+    texts = rows.select(ROW, "id", F.coalesce("text", F.lit("")).alias("text"))
+    known = _whole_stretches(texts.select(ROW, _place(), "text"), length)
     more = _sorted_stretches(texts, known, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
