@@ -64,11 +64,19 @@ def suffix_order(data: np.ndarray, prefix: np.ndarray, starts: np.ndarray, lengt
     """Merge sort of the suffixes of ``data`` at ``starts``, as far as ``length`` bytes; and which equal the one before.
 
     All runs of one width are merged at once: each suffix finds its rank in the
-    neighbouring run by binary search.
+    neighbouring run by binary search. Only suffixes with the same first 8 bytes need
+    their common extension.
     """
     inverse = inverse_powers(len(prefix))
+    head = np.ascontiguousarray(data[starts[:, None] + np.arange(8)]).view(">u8").ravel().astype(np.uint64)
 
-    def compare(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    def compare(i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        out = np.where(head[i] < head[j], -1, 1)
+        alike = np.flatnonzero(head[i] == head[j])
+        out[alike] = extend(order[i[alike]], order[j[alike]])
+        return out
+
+    def extend(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         same, differs = np.zeros(len(a), np.int64), np.full(len(a), length + 1)
         while (differs - same > 1).any():
             middle = (same + differs) // 2
@@ -86,15 +94,15 @@ def suffix_order(data: np.ndarray, prefix: np.ndarray, starts: np.ndarray, lengt
         high = np.minimum(low + width, size)
         while (open_ := np.flatnonzero(low < high)).size:
             middle = (low[open_] + high[open_]) // 2
-            against = compare(order[middle], order[open_])
+            against = compare(middle, open_)
             before = np.where(right[open_] == 1, against <= 0, against < 0)
             low[open_] = np.where(before, middle + 1, low[open_])
             high[open_] = np.where(before, high[open_], middle)
-        merged = np.empty_like(order)
-        merged[block + (place - block) % width + low - other] = order
-        order, width = merged, width * 2
+        merged = np.empty_like(place)
+        merged[block + (place - block) % width + low - other] = place
+        order, head, width = order[merged], head[merged], width * 2
     equal = np.zeros(size, bool)
-    equal[1:] = compare(order[1:], order[:-1]) == 0
+    equal[1:] = compare(place[1:], place[:-1]) == 0
     for at in np.array_split(np.flatnonzero(equal), equal.sum() // 10_000 + 1):
         reach = np.arange(length)
         equal[at] = (data[order[at][:, None] + reach] == data[order[at - 1][:, None] + reach]).all(1)
