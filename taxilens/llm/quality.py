@@ -46,7 +46,7 @@ def page_features(text: Column, lang: Column, source: Column) -> Column:
     return F.array(*(n.cast("double") for n in numbers), *cells)
 
 
-def fit(size: int, score: Callable[[np.ndarray], np.ndarray], slope: Callable[[np.ndarray], np.ndarray], width: int, label: np.ndarray, weight: np.ndarray, steps: int = 60, decay: float = 1e-3) -> np.ndarray:
+def fit(size: int, score: Callable[[np.ndarray], np.ndarray], slope: Callable[[np.ndarray], np.ndarray], width: int, label: np.ndarray, weight: np.ndarray, steps: int = 40, decay: float = 1e-3) -> np.ndarray:
     """Logistic regression on ``size`` rows; the last of the ``width + 1`` numbers returned is the bias.
 
     ``score`` turns weights into a number per row, ``slope`` turns errors of rows into
@@ -101,7 +101,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_class: int, unlabell
     return docs.join(F.broadcast(chosen), "id").select("id", "label", "text", page_features(F.col("text"), F.col("lang"), F.col("source")).alias("page"))
 
 
-def co_train(docs: DataFrame, labels: DataFrame, per_class: int = 1200, unlabelled: int = 1500, rounds: int = 4, taught: int = 150) -> QualityModel:
+def co_train(docs: DataFrame, labels: DataFrame, per_class: int = 1200, unlabelled: int = 1500, rounds: int = 3, taught: int = 150) -> QualityModel:
     """Train both classifiers on a bounded sample; each teaches the other at most ``taught`` documents of each kind a round."""
     rows, doc, bucket, share = subwords.sample_features(training_sample(docs, labels, per_class, unlabelled))
     label, size = rows["label"].to_numpy(), rows.num_rows

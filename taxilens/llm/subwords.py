@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, IntegerType, StructType
 
+from taxilens.llm.rows import settled
 from taxilens.llm.text_hash import column_bytes
 
 #: Lengths in bytes, the blanks around a word included.
@@ -81,17 +82,32 @@ def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield others.slice(i, 1).append_column("buckets", pa.array([buckets], pa.list_(pa.int32()))).append_column("shares", pa.array([part], pa.list_(pa.float32())))
 
 
-def sample_features(sample: DataFrame) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+def sample_features(sample: DataFrame, rare: int = 40, common: float = 0.2) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
     """Bring the features of a bounded sample to the Spark driver.
 
-    Returns the columns of ``sample`` but ``text``, and for each n-gram bucket of each
-    text the text's row, the bucket and its share.
+    N-grams in fewer than ``rare`` texts of the sample (a hundredth of it, if that is
+    less) or in more than the share ``common`` tell nothing that carries over and are
+    left out before. Returns the columns of ``sample`` but ``text``, and for each n-gram
+    bucket of each text the text's row, the bucket and its share of the text's n-grams.
     """
     texts = sample.withColumn("text", padded(F.col("text")))
     schema = StructType([f for f in texts.schema if f.name != "text"]).add("buckets", ArrayType(IntegerType())).add("shares", ArrayType(FloatType()))
-    rows = texts.mapInArrow(_with_features, schema).toArrow()
-    buckets, part = rows["buckets"].combine_chunks(), rows["shares"].combine_chunks()
-    if isinstance(buckets, pa.ChunkedArray):
-        buckets, part = (pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in (buckets, part))
-    text = np.repeat(np.arange(rows.num_rows, dtype=np.int32), np.diff(buckets.offsets.to_numpy()))
-    return rows.drop_columns(["buckets", "shares"]), text, buckets.flatten().to_numpy(), part.flatten().to_numpy()
+    found = settled(texts.mapInArrow(_with_features, schema))
+    size = found.count()
+    having = found.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n"))
+    telling = np.zeros(1 << BITS, bool)
+    telling[having.where(F.col("n").between(min(rare, max(2, size // 100)), max(common * size, 2))).toArrow()["bucket"].to_numpy()] = True
+
+    def only_telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = telling[batch["buckets"].flatten().to_numpy()]
+            ends = np.r_[0, np.cumsum(keep)][batch["buckets"].offsets.to_numpy() - batch["buckets"].offsets[0].as_py()]
+            lists = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), batch[c].flatten().filter(pa.array(keep))) for c in ("buckets", "shares")]
+            yield batch.drop_columns(["buckets", "shares"]).append_column("buckets", lists[0]).append_column("shares", lists[1])
+
+    rows = found.mapInArrow(only_telling, schema).toArrow()
+    lists = rows["buckets"].chunks
+    text = np.repeat(np.arange(rows.num_rows, dtype=np.int32), np.concatenate([np.zeros(0, np.int32), *(np.diff(c.offsets.to_numpy()) for c in lists)]))
+    bucket = np.concatenate([np.zeros(0, np.int32), *(c.flatten().to_numpy() for c in lists)])
+    share = np.concatenate([np.zeros(0, np.float32), *(c.flatten().to_numpy() for c in rows["shares"].chunks)])
+    return rows.drop_columns(["buckets", "shares"]), text, bucket, share

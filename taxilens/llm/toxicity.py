@@ -57,25 +57,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: tuple[int, in
     return docs.join(F.broadcast(some[0].union(some[1])), "id").select("text", "label")
 
 
-def train(sample: DataFrame, positive_share: float, dimension: int = 8, epochs: int = 60, rare: int = 40, common: float = 0.2, decay: float = 1e-5) -> ToxicityModel:
+def train(sample: DataFrame, positive_share: float, dimension: int = 8, epochs: int = 60, decay: float = 1e-5) -> ToxicityModel:
     """Fit embeddings and softmax on a bounded sample (``text``, ``label``).
 
     ``positive_share`` is the share of label 1 among all labelled rows, which the
-    sample is weighted to. N-grams in fewer than ``rare`` texts of the sample (a
-    hundredth of it, if that is less) or in more than the share ``common`` tell
-    nothing that carries over and stay out.
+    sample is weighted to.
     """
     rows, doc, bucket, share = subwords.sample_features(sample.select("text", F.col("label").cast("int").alias("label")))
     label = rows["label"].to_numpy().astype(float)
     size, positives = len(label), label.sum()
     if not 0 < positives < size:
         return ToxicityModel(np.zeros(1 << subwords.BITS, np.float32), float(np.log((positives + 0.5) / (size - positives + 1.5))))
-    texts = np.bincount(bucket, minlength=1 << subwords.BITS)
-    used = np.flatnonzero((texts >= min(rare, max(2, size // 100))) & (texts <= max(common * size, 2)))
-    place = np.full(1 << subwords.BITS, -1, np.int32)
-    place[used] = np.arange(len(used))
-    keep = place[bucket] >= 0
-    bucket, share, doc = place[bucket[keep]], share[keep] * np.float32(SCALE), doc[keep]
+    used, bucket = np.unique(bucket, return_inverse=True)
+    bucket, share = bucket.astype(np.int32), share * np.float32(SCALE)
     order = np.argsort(bucket, kind="stable")
     by_bucket, share_by_bucket = doc[order], share[order]
     doc_at, doc_first = np.unique(doc, return_index=True)
