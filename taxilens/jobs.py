@@ -10,6 +10,7 @@ publish tables write them to a fresh folder under the session's shared root
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -119,6 +120,12 @@ def zone_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.zone_insights(trips_in(spark, data_dir), zones_in(spark, data_dir))
 
 
+def date_range_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five exploration insights from 16 January to 15 February 2024 as one long table."""
+    days = date(2024, 1, 16), date(2024, 2, 15)
+    return insights.date_range_insights(trips_in(spark, data_dir), zones_in(spark, data_dir), *days)
+
+
 def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The January 2024 report (five results, one long table) computed from published tables.
 
@@ -474,3 +481,13 @@ def dropoff_borough_share_by_day_type(spark: SparkSession, data_dir: str) -> Dat
 def zone_trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """January 2024 pickups per weekday and per weekend day of every named pickup zone."""
     return highlights.zone_trips_per_day(trips_in(spark, data_dir), zones_in(spark, data_dir), REPORT_MONTH)
+
+
+def tip_share_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips as a share of metered fares per pickup month and payment type."""
+    return analytics.tip_share_by_payment(trips_in(spark, data_dir))
+
+
+def zone_pair_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median trip minutes per pickup and drop-off zone and hour of day."""
+    return analytics.zone_pair_travel_time(trips_in(spark, data_dir))

@@ -1,9 +1,8 @@
 """Joining trips to the zone lookup.
 
 The lookup is a dimension of a few hundred rows, but a caller may hand in any
-table. Before broadcasting it we prove its size with a bounded job (at most
-``max_broadcast_rows + 1`` rows are read) and check that its key is unique, so
-a left join can never multiply trips. A lookup beyond the bound is joined with
+table. Before joining it we count its rows and check that its key is unique, so
+a left join can never multiply trips and only a small lookup is broadcast. A lookup beyond the bound is joined with
 an ordinary shuffle join instead; adaptive execution then handles skewed keys
 such as a busy airport zone.
 """
@@ -25,14 +24,14 @@ class RepeatedKeyError(ValueError):
 def checked_lookup(lookup: DataFrame, key: str, max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
     """Return ``(lookup, small)``: ``small`` says whether it may be broadcast.
 
-    Raises :class:`RepeatedKeyError` when a non-NULL key repeats among the
-    rows inspected (all rows whenever the lookup is small).
+    Raises :class:`RepeatedKeyError` when a non-NULL key repeats, whatever the
+    size of the lookup.
     """
-    probe = lookup.select(key).limit(max_broadcast_rows + 1)
-    row = probe.agg(F.count(F.lit(1)).alias("n"), F.count(key).alias("k"), F.count_distinct(key).alias("d")).first()
-    if row["k"] != row["d"]:
+    per_key = lookup.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    row = per_key.agg(F.sum("n").alias("rows"), F.max(F.when(F.col(key).isNotNull(), F.col("n"))).alias("most")).first()
+    if (row["most"] or 0) > 1:
         raise RepeatedKeyError(f"lookup repeats values of {key}")
-    return lookup, row["n"] <= max_broadcast_rows
+    return lookup, (row["rows"] or 0) <= max_broadcast_rows
 
 
 def join_lookup(

@@ -356,3 +356,29 @@ def borough_payment_cube(trips: DataFrame, zones: DataFrame, month: str = DEFAUL
         .otherwise(F.lit("total"))
     )
     return cube.select(level.alias("level"), "pu_borough", "payment_type", "trip_count", "total_revenue")
+
+
+def tip_share_by_payment(trips: DataFrame) -> DataFrame:
+    """Tips as a share of metered fares per pickup month and payment type.
+
+    Both sums leave out trips whose tip is unknown; the share is that of the
+    sums, and NULL where there are no fares to divide by.
+    """
+    known_fare = F.when(F.col("tip_amount").isNotNull(), F.col("fare_amount"))
+    groups = trips.groupBy(F.year(PICKUP).alias("year"), F.month(PICKUP).alias("month"), "payment_type").agg(
+        F.count(F.lit(1)).alias("trip_count"),
+        exact_sum("tip_amount").alias("total_tips"),
+        exact_sum(known_fare).alias("total_fares"),
+    )
+    return groups.withColumn("tip_share", F.try_divide("total_tips", "total_fares"))
+
+
+def zone_pair_travel_time(trips: DataFrame, max_minutes: int = 1440) -> DataFrame:
+    """Exact median trip minutes per pickup zone, drop-off zone and pickup hour, over plausible durations."""
+    micros = wall_micros("tpep_dropoff_datetime") - wall_micros(PICKUP)
+    timed = trips.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull()).select(
+        F.col("PULocationID").alias("pu_location_id"), F.col("DOLocationID").alias("do_location_id"), F.hour(PICKUP).alias("hour"), micros.alias("us")
+    )
+    return timed.where(F.col("us").between(0, max_minutes * 60_000_000)).groupBy("pu_location_id", "do_location_id", "hour").agg(
+        F.count(F.lit(1)).alias("trip_count"), (F.median("us") / 60_000_000.0).alias("median_minutes")
+    )

@@ -8,6 +8,8 @@ they need (an unused left join would otherwise stay in the plan), and
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -92,8 +94,8 @@ def week_start_dates(trips: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
 INSIGHT_COLUMNS = ["insight", "trip_date", "iso_dow", "day_name", "hour", "zone", "borough", "metric", "value"]
 
 
-def zone_insights(trips: DataFrame, zones: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
-    """The five exploration insights for ``month`` from one shared enriched frame, as one long table.
+def zone_insights(trips: DataFrame, zones: DataFrame, month: str | tuple[date, date] = DEFAULT_MONTH) -> DataFrame:
+    """The five exploration insights for ``month`` (or a first and last day) from one shared enriched frame, as one long table.
 
     ``insight`` names the result: ``weekday_hour_matrix`` (one row per
     weekday and hour with trips), ``top_revenue_zones``,
@@ -155,3 +157,15 @@ def zone_insights(trips: DataFrame, zones: DataFrame, month: str = DEFAULT_MONTH
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def date_range_insights(trips: DataFrame, zones: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The five exploration insights over a range of days, both included, as one long table.
+
+    A zone's weekday and weekend trips are two rows, told apart by ``day_type``.
+    Week starts have no ``value``.
+    """
+    found = zone_insights(trips, zones, (first_day, last_day)).where(F.col("metric") != "overall_total_trips")
+    kind = F.when(F.col("metric") == "weekday_trips", "Weekday").when(F.col("metric") == "weekend_trips", "Weekend")
+    value = F.when(F.col("metric") != "week_start", F.col("value"))
+    return found.select("insight", "trip_date", "iso_dow", "hour", F.col("zone").alias("pu_zone"), F.col("borough").alias("do_borough"), kind.alias("day_type"), value.alias("value"))

@@ -48,7 +48,7 @@ SINK = -(1 << 40)
 
 
 def zone_flow_rank(
-    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, max_rounds: int = 500, rounds_per_job: int = 10
+    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, rounds_per_job: int = 10
 ) -> DataFrame:
     """PageRank of every zone in the trip flow graph, with exact out- and in-weights.
 
@@ -98,9 +98,9 @@ def zone_flow_rank(
     ranks = degrees.select("node", F.lit(1.0 / n).alias("rank")).unionByName(
         spark.range(1).select(sink.alias("node"), F.lit(dangling).alias("rank"))
     )
-    rounds = 0
-    while rounds < max_rounds:
-        for _ in range(min(rounds_per_job, max_rounds - rounds)):
+    # Each round shrinks the distance to the fixed point by ``damping``, so this ends.
+    while True:
+        for _ in range(rounds_per_job):
             step = moves.join(_maybe_broadcast(ranks.select(F.col("node").alias("src"), "rank"), n + 1), "src").groupBy(
                 "dst"
             ).agg(
@@ -111,7 +111,6 @@ def zone_flow_rank(
                 F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("inflow")
             )
             ranks = step.select("node", "old", new_rank.alias("rank"))
-            rounds += 1
         ranks = materialize(ranks, "flow_rank_round")
         moved = ranks.where(F.col("node") != sink).agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
         ranks = ranks.drop("old")
@@ -128,7 +127,7 @@ def zone_flow_rank(
     )
 
 
-def zone_communities(trips: DataFrame, max_rounds: int = 20) -> DataFrame:
+def zone_communities(trips: DataFrame) -> DataFrame:
     """Communities of zones with dense mutual trip flow, by greedy modularity merging.
 
     Edges are made undirected (``w(u,v) = trips u→v + trips v→u``, self loops
@@ -140,8 +139,9 @@ def zone_communities(trips: DataFrame, max_rounds: int = 20) -> DataFrame:
     the most flow relative to what the two sizes predict, and pairs that pick
     each other merge into the smaller id. Merged pairs are disjoint and each
     has a positive gain, so their gains add up and modularity rises every
-    round. Rounds stop when no merge gains, or
-    after ``max_rounds``. Returns per zone its ``community`` (the smallest
+    round. Rounds stop when no merge gains; each one merges at least one pair,
+    and the flow between merged communities is added up, so the graph shrinks.
+    Returns per zone its ``community`` (the smallest
     zone id in it), the community's zone count, the zone's trip weight and
     the share of that weight that stays inside its community.
     """
@@ -157,15 +157,8 @@ def zone_communities(trips: DataFrame, max_rounds: int = 20) -> DataFrame:
         .select("node", F.coalesce("k", F.lit(0.0)).alias("k"), F.col("node").alias("label")),
         "flow_labels",
     )
-    for _ in range(max_rounds if two_m else 0):
-        side = labels.select("node", "label")
-        between = (
-            undirected.join(_maybe_broadcast(side.toDF("src", "a"), n), "src")
-            .join(_maybe_broadcast(side.toDF("dst", "b"), n), "dst")
-            .where(F.col("a") != F.col("b"))
-            .groupBy("a", "b")
-            .agg(F.sum("w").alias("e"))
-        )
+    between = undirected.toDF("a", "b", "e")
+    while two_m:
         totals = labels.groupBy("label").agg(F.sum("k").alias("weight"))
         gains = (
             between.join(_maybe_broadcast(totals.toDF("a", "ka"), n), "a")
@@ -191,6 +184,10 @@ def zone_communities(trips: DataFrame, max_rounds: int = 20) -> DataFrame:
         if merges.limit(1).count() == 0:
             break
         labels = materialize(_relabel(labels, merges, n), "flow_labels")
+        small = _maybe_broadcast(merges, n)
+        moved = between.join(small.toDF("a", "a2"), "a", "left").join(small.toDF("b", "b2"), "b", "left")
+        moved = moved.select(F.coalesce("a2", "a").alias("a"), F.coalesce("b2", "b").alias("b"), "e").where(F.col("a") != F.col("b"))
+        between = materialize(moved.groupBy("a", "b").agg(F.sum("e").alias("e")), "flow_between")
 
     # Name each community by its smallest member id.
     names = labels.groupBy("label").agg(F.min("node").alias("community"), F.count(F.lit(1)).alias("community_zones"))

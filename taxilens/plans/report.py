@@ -9,11 +9,13 @@ materialises the whole report.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.functions import as_money, exact_mean, exact_sum, in_month
+from taxilens.functions import as_money, exact_mean, exact_sum, in_date_range, in_month
 from taxilens.operators.lookup import with_pickup_zone
 from taxilens.operators.ranking import top_k
 
@@ -21,9 +23,9 @@ DEFAULT_MONTH = "2024-01"
 PICKUP = "tpep_pickup_datetime"
 
 
-def month_trips(trips: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
-    """Trips whose pickup lies in ``month``."""
-    return trips.where(in_month(PICKUP, month))
+def month_trips(trips: DataFrame, month: str | tuple[date, date] = DEFAULT_MONTH) -> DataFrame:
+    """Trips whose pickup lies in ``month``, or from a first to a last day, both included."""
+    return trips.where(in_month(PICKUP, month) if isinstance(month, str) else in_date_range(PICKUP, *month))
 
 
 def daily_trips(trips: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:

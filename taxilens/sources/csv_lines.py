@@ -56,8 +56,8 @@ EXPECTED_HEADER = [h.lower() for h, _, _ in CSV_COLUMNS]
 PARSED_COLUMNS = ["file_name", "line_number"] + [out for _, out, _ in CSV_COLUMNS]
 AMOUNT = DecimalType(12, 2)
 
-_ISO_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
-_US_TS = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?) ([AaPp][Mm])$"
+_ISO_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
+_US_TS = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):([0-5]\d) ([AaPp][Mm])$"
 
 
 def _idx(name: str) -> str:

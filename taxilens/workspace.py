@@ -2,8 +2,8 @@
 
 Published tables must live on storage every executor and the Spark driver
 share. The session's ``spark.checkpoint.dir`` names such a folder on a
-cluster; it is also where lineage-cutting checkpoints go. When it is unset the
-warehouse folder of the session is used. Each call hands out a new
+cluster; it is also where lineage-cutting checkpoints go. Only a local session
+may leave it unset, and then uses its warehouse folder. Each call hands out a new
 sub-folder, so a job never overwrites anything it did not create itself.
 """
 
@@ -15,13 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by the session (checkpoint dir, else warehouse dir)."""
+    """The shared folder named by the session; the warehouse folder if a local session names none."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        root = unnamed_root(spark.sparkContext.master, spark.conf.get("spark.sql.warehouse.dir"))
     return root.rstrip("/")
 
 
+def unnamed_root(master: str, warehouse: str) -> str:
+    """Where a session without ``spark.checkpoint.dir`` writes: nowhere, unless it is local."""
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the Spark driver and all executors share")
+    return warehouse
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable: set the checkpoint dir from the session when unset."""
     current = spark.sparkContext.getCheckpointDir()
