@@ -17,7 +17,8 @@ def picked(df: DataFrame, **columns: str) -> DataFrame:
     ``picked(df, id="doc_id")`` finds the column spelled exactly ``doc_id``, the
     first if there are several, whatever other columns are called. The key
     follows from a row's place in its input split, so a task that runs again
-    after a lost executor gives the same keys.
+    after a lost executor gives the same keys. That holds for tables read from files,
+    filtered or not; write the result of a join, aggregate or repartition first.
     """
     at = {new: df.columns.index(old) for new, old in columns.items()}
     plain = df.toDF(*(f"__c{i}" for i in range(len(df.columns))))

@@ -82,7 +82,7 @@ def _with_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield others.slice(i, 1).append_column("buckets", pa.array([buckets], pa.list_(pa.int32()))).append_column("shares", pa.array([part], pa.list_(pa.float32())))
 
 
-def sample_features(sample: DataFrame, rare: int = 40, common: float = 0.2) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+def sample_features(sample: DataFrame, rare: int = 40, common: float = 0.35) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
     """Bring the features of a bounded sample to the Spark driver.
 
     N-grams in fewer than ``rare`` texts of the sample (a hundredth of it, if that is

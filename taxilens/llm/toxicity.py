@@ -98,6 +98,9 @@ def train(sample: DataFrame, positive_share: float, dimension: int = 8, epochs:
 def fitted(docs: DataFrame, labels: DataFrame, per_class: tuple[int, int] = (2400, 1200)) -> ToxicityModel:
     """Train on at most ``per_class`` labelled documents without and with toxicity.
 
+    No more than a third of them are toxic, so n-grams that all toxic texts share are
+    not taken for common ones.
+
     ``docs`` has ``id`` and ``text``, ``labels`` has ``id`` and ``label``.
     """
     labels = labels.where(F.col("label").isin(0, 1))
