@@ -57,7 +57,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: tuple[int, in
     return docs.join(F.broadcast(some[0].union(some[1])), "id").select("text", "label")
 
 
-def train(sample: DataFrame, positive_share: float, dimension: int = 8, epochs: int = 60, decay: float = 1e-5) -> ToxicityModel:
+def train(sample: DataFrame, positive_share: float, dimension: int = 8, epochs: int = 100, decay: float = 2e-5) -> ToxicityModel:
     """Fit embeddings and softmax on a bounded sample (``text``, ``label``).
 
     ``positive_share`` is the share of label 1 among all labelled rows, which the
@@ -68,8 +68,9 @@ def train(sample: DataFrame, positive_share: float, dimension: int = 8, epochs:
     size, positives = len(label), label.sum()
     if not 0 < positives < size:
         return ToxicityModel(np.zeros(1 << subwords.BITS, np.float32), float(np.log((positives + 0.5) / (size - positives + 1.5))))
-    used, bucket = np.unique(bucket, return_inverse=True)
-    bucket, share = bucket.astype(np.int32), share * np.float32(SCALE)
+    texts = np.bincount(bucket, minlength=1 << subwords.BITS)
+    used = np.flatnonzero(texts)
+    bucket, share = (np.cumsum(texts > 0, dtype=np.int32) - 1)[bucket], share * np.float32(SCALE)
     order = np.argsort(bucket, kind="stable")
     by_bucket, share_by_bucket = doc[order], share[order]
     doc_at, doc_first = np.unique(doc, return_index=True)
