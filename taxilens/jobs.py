@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.functions import in_month, months_between
-from taxilens.plans import analytics, highlights, insights, models, network, quality, refresh, report, rollup, sketches
+from taxilens.plans import analytics, fleet, highlights, insights, models, network, quality, refresh, report, restatement, rollup, sketches
 from taxilens.sources import csv_lines
 from taxilens.sources.tables import TRIP_SCHEMA, csv_lines_in, table_path, trips_in, zones_in
 from taxilens.streaming import aggregates as stream_aggregates
@@ -328,6 +328,32 @@ def zone_lookup_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.zone_lookup_issues(zones_in(spark, data_dir))
 
 
+# --- fleet and restated months ---------------------------------------------------
+
+
+def fleet_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars carrying riders at once in every hour of January 2024."""
+    return fleet.fleet_in_use(trips_in(spark, data_dir), REPORT_MONTH)
+
+
+def zone_car_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cars arriving in and leaving every zone, hour by hour through January 2024."""
+    return fleet.zone_car_balance(trips_in(spark, data_dir), REPORT_MONTH)
+
+
+def month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the months file by file; how every file moved each month's trips and revenue."""
+    root = new_location(spark, "restatement")
+    restatement.apply_files(trips_in(spark, data_dir), f"{root}/trips", f"{root}/od_rollup")
+    return restatement.month_restatement(spark.read.parquet(f"{root}/trips"))
+
+
+def raw_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """January 2024 from its raw CSV files to published tables; the month's report."""
+    lines, zones = csv_lines_in(spark, data_dir), zones_in(spark, data_dir)
+    return refresh.raw_month_refresh(spark, lines, zones, run_warehouse(spark), REPORT_MONTH).report
+
+
 # --- raw CSV -------------------------------------------------------------------
 
 def parse_trip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,7 +464,7 @@ def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV lines ingested as a stream into the trip and quarantine tables; the trip table read back."""
     root = new_location(spark, "stream_csv_ingest")
     lines = file_stream(spark, as_file_pattern(table_path(data_dir, "trip_csv_lines")), stream_ingest.LINE_SCHEMA)
-    stream_ingest.stream_csv_ingest(lines, f"{root}/trips", f"{root}/quarantine", f"{root}/registry", f"{root}/checkpoint")
+    stream_ingest.stream_csv_ingest(lines, f"{root}/trips", f"{root}/quarantine", f"{root}/landed", f"{root}/checkpoint")
     return stream_ingest.read_ingested(spark, f"{root}/trips")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from taxilens.functions import in_month, parse_month
 from taxilens.plans.report import monthly_report
 from taxilens.plans.rollup import ROLLUP_COLUMNS, od_rollup
+from taxilens.sources.csv_lines import as_trips, read_month_file
 from taxilens.sources.tables import TRIP_TABLE_COLUMNS
 from taxilens.sources.warehouse import create_month_table, month_partition, replace_month
 from taxilens.sources.zone_lookup import (
@@ -26,6 +27,7 @@ from taxilens.sources.zone_lookup import (
     publish_zone_lookup,
     read_published_lookup,
 )
+from taxilens.workspace import materialize
 
 PICKUP = "tpep_pickup_datetime"
 
@@ -110,7 +112,21 @@ def publish_report_month(spark: SparkSession, warehouse: Warehouse, month: str)
 
 def monthly_refresh(spark: SparkSession, trips: DataFrame, zones: DataFrame, warehouse: Warehouse, month: str) -> RefreshResult:
     """Run the whole monthly path for ``month`` from the trip rows of its file and the lookup."""
-    given, excluded = load_month_rows(spark, file_rows(trips, month), warehouse.trip_table, warehouse.trip_location, month)
+    return publish_month(spark, file_rows(trips, month), zones, warehouse, month)
+
+
+def raw_month_refresh(spark: SparkSession, lines: DataFrame, zones: DataFrame, warehouse: Warehouse, month: str) -> RefreshResult:
+    """Run the whole monthly path for ``month`` from the lines of its raw CSV files and the lookup.
+
+    The text is parsed once, into a table that the counts and the partition are taken from.
+    """
+    rows = materialize(as_trips(read_month_file(lines, month)), "month-rows")
+    return publish_month(spark, rows, zones, warehouse, month)
+
+
+def publish_month(spark: SparkSession, rows: DataFrame, zones: DataFrame, warehouse: Warehouse, month: str) -> RefreshResult:
+    """Publish the trips of ``rows`` that lie in ``month``, their rollup, the lookup and the report."""
+    given, excluded = load_month_rows(spark, rows, warehouse.trip_table, warehouse.trip_location, month)
     publish_rollup_month(spark, warehouse, month)
     publish_zone_lookup(zones, warehouse.lookup)
     report = publish_report_month(spark, warehouse, month)

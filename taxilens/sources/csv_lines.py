@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from taxilens.operators.lookup import join_lookup
+from taxilens.sources.tables import TRIP_SCHEMA
 from taxilens.workspace import ensure_checkpoint_dir
 
 # Header names of the trip columns (matched case-insensitively), output name and kind.
@@ -231,6 +232,12 @@ def read_month_file(lines: DataFrame, month: str) -> DataFrame:
     return parse_trip_csv(month_lines(lines, month)).withColumn("delivered_month", F.lit(month))
 
 
+def as_trips(parsed: DataFrame) -> DataFrame:
+    """Parsed rows under the names and types of the trips table; ``source_file`` is the raw file's name."""
+    columns = [F.col(out).cast(TRIP_SCHEMA[name].dataType).alias(name) for name, out, _ in CSV_COLUMNS]
+    return parsed.select(*columns, F.col("file_name").alias("source_file"))
+
+
 def write_ingest(lines: DataFrame, trips_path: str, quarantine_path: str) -> None:
     """Parse ``lines`` once, appending typed rows to ``trips_path`` and malformed lines to ``quarantine_path``.
 

@@ -66,6 +66,23 @@ def rows_in_month(rows: DataFrame, ts_col: str, month: str) -> DataFrame:
     return rows.where(in_month(ts_col, month))
 
 
+def dataset_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet dataset with at least one file."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return False
+        raise
+
+
+def replace_months(df: DataFrame, path: str) -> None:
+    """Replace the ``year``/``month`` partitions of the dataset at ``path`` that ``df`` has rows for, and no others."""
+    even = df.hint("rebalance", "year", "month")
+    even.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str) -> None:
     """Overwrite a Parquet dataset at ``path``, partitioned by ``year`` and ``month``."""
     df.write.mode("overwrite").partitionBy("year", "month").parquet(path)

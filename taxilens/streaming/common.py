@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from taxilens.sources.warehouse import dataset_exists
 from taxilens.workspace import materialize
 
 
@@ -70,16 +71,6 @@ def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return snapshots.where(F.col("batch_id") == latest).drop("batch_id")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
-
-
 def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partitions: list[str]) -> None:
     """Replace, by ``keys``, the rows of ``batch`` in the table at ``path`` partitioned by ``partitions``.
 
@@ -93,7 +84,7 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partitions:
     if not touched:
         return
     merged = batch
-    if _exists(spark, path):
+    if dataset_exists(spark, path):
         current = spark.read.parquet(path)
         cond = F.lit(False)
         for values in touched:

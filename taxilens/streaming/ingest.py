@@ -1,16 +1,19 @@
 """Ingesting raw trip CSV files as they land.
 
-A file arrives whole. The source yields the lines of each new file
-(``file_name, line_number, line``): either from raw CSV files in a landing
-folder, read whole with the text source and split into numbered lines, or
-from a table of lines. Each micro-batch is parsed with the same rules as the
-batch parser (header binding by name, malformed values NULL); typed rows are
-appended to the trip table and malformed lines to the quarantine table.
-
-Exactly once: the source's offsets live in the checkpoint, both tables are
-written as partition ``batch_id=<id>`` (a re-run batch replaces its own
-output), and a registry of ingested file names makes a file that lands again
-under the same name add nothing.
+The source yields lines (``file_name, line_number, line``): either from raw CSV files
+in a landing folder, read whole with the text source and split into numbered lines, or
+from a table of lines, where a file may be spread over several micro-batches. Lines are
+parsed with the same rules as the batch parser (header binding by name, malformed values
+NULL); typed rows are appended to the trip table and malformed lines to the quarantine
+table.
+
+Every line is first kept as it landed. That tells which lines are new, supplies the
+header to lines that come in a later batch, and holds lines that come before theirs
+until it arrives.
+
+Exactly once: the source's offsets live in the checkpoint, all tables are written as
+partition ``batch_id=<id>`` (a re-run batch replaces its own output), and a line that
+lands again under the same file name and number adds nothing.
 """
 
 from __future__ import annotations
@@ -21,9 +24,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from taxilens.sources.csv_lines import PARSED_COLUMNS, classify_lines
 from taxilens.sources.raw_files import relative_name
+from taxilens.sources.warehouse import dataset_exists
 from taxilens.streaming.common import read_batches, run_to_completion, write_batch_partition
 from taxilens.workspace import materialize
 
+LINE_KEY = ["file_name", "line_number"]
 LINE_SCHEMA = StructType(
     [StructField("line_id", LongType()), StructField("file_name", StringType()), StructField("line_number", LongType()), StructField("line", StringType())]
 )
@@ -47,29 +52,32 @@ def landing_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     )
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, trips_path: str, quarantine_path: str, registry_path: str) -> None:
-    """Parse one micro-batch of whole files and append its rows, skipping files ingested before."""
+def ingest_batch(batch: DataFrame, batch_id: int, trips_path: str, quarantine_path: str, landed_path: str) -> None:
+    """Keep the lines of one micro-batch that are new, and parse those whose header is known by now."""
     spark = batch.sparkSession
-    files = batch.select("file_name").distinct()
-    try:
-        seen = spark.read.parquet(registry_path).where(F.col("batch_id") < batch_id).select("file_name")
-        files = files.join(seen, "file_name", "left_anti")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
-    fresh = batch.join(F.broadcast(files), "file_name", "left_semi")
-    classified = materialize(classify_lines(fresh), "ingest_batch")
+    fresh = batch.dropDuplicates(LINE_KEY)
+    landed = spark.createDataFrame([], fresh.schema)
+    if dataset_exists(spark, landed_path):
+        landed = spark.read.parquet(landed_path).where(F.col("batch_id") < batch_id).select(*fresh.columns)
+        fresh = fresh.join(landed, LINE_KEY, "left_anti")
+    write_batch_partition(fresh, landed_path, batch_id)
+    fresh = spark.read.schema(batch.schema).parquet(f"{landed_path}/batch_id={batch_id}")
+
+    header = F.col("line_number") == 1
+    known, new = landed.where(header), fresh.where(header)
+    waiting = landed.where(~header).join(new, "file_name", "left_semi")
+    headed = fresh.where(~header).join(known.unionByName(new), "file_name", "left_semi")
+    classified = materialize(classify_lines(known.unionByName(new).unionByName(waiting).unionByName(headed)), "ingest_batch")
     write_batch_partition(classified.where(F.col("line") != "").select(*PARSED_COLUMNS), trips_path, batch_id)
     write_batch_partition(
         classified.where(F.size("reasons") > 0).select("file_name", "line_number", "reasons", "line"), quarantine_path, batch_id
     )
-    write_batch_partition(files, registry_path, batch_id)
 
 
-def stream_csv_ingest(lines: DataFrame, trips_path: str, quarantine_path: str, registry_path: str, checkpoint: str) -> None:
+def stream_csv_ingest(lines: DataFrame, trips_path: str, quarantine_path: str, landed_path: str, checkpoint: str) -> None:
     """Run the ingest over every file available now, resuming from ``checkpoint``."""
     run_to_completion(
-        lines.writeStream.foreachBatch(lambda b, i: ingest_batch(b, i, trips_path, quarantine_path, registry_path)),
+        lines.writeStream.foreachBatch(lambda b, i: ingest_batch(b, i, trips_path, quarantine_path, landed_path)),
         checkpoint,
     )
 

@@ -143,3 +143,22 @@ def test_hourly_stream_restarted_midway_equals_batch(spark, parts, scratch_dir):
         F.count(F.lit(1)).alias("trip_count"), exact_sum("total_amount").alias("total_revenue")
     )
     assert _rows(aggregates.read_hourly_trips(spark, table)) == _rows(want)
+
+
+def test_csv_ingest_of_files_spread_over_batches_loses_and_repeats_nothing(spark, scratch_dir):
+    landing, trips_path, quarantine, landed, cp = (os.path.join(scratch_dir, x) for x in ("lines", "trips", "quarantine", "landed", "cp"))
+    early, late = "raw/2024-01/part-00000.csv", "raw/2024-01/part-00001.csv"
+    pieces = [
+        [(0, early, 1, HEADER), (1, early, 2, GOOD), (2, late, 3, GOOD)],
+        [(3, early, 3, GOOD), (4, early, 2, GOOD), (5, late, 2, BAD)],
+        [(6, late, 1, HEADER.lower()), (7, late, 4, GOOD), (8, early, 4, "")],
+    ]
+    for i, piece in enumerate(pieces):
+        _land(spark.createDataFrame(piece, ingest.LINE_SCHEMA), landing, i)
+        ingest.stream_csv_ingest(file_stream(spark, landing, ingest.LINE_SCHEMA, 1), trips_path, quarantine, landed, cp)
+    got = ingest.read_ingested(spark, trips_path)
+    every = spark.createDataFrame([row for piece in pieces for row in piece if row[0] != 4], ingest.LINE_SCHEMA)
+    assert _rows(got) == _rows(csv_lines.parse_trip_csv(every))
+    assert got.count() == 5
+    bad = spark.read.parquet(quarantine).select("file_name", "line_number").collect()
+    assert sorted(map(tuple, bad)) == [(early, 4), (late, 2)]
