@@ -67,7 +67,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, trips_path: str, quarantine_pa
     known, new = landed.where(header), fresh.where(header)
     waiting = landed.where(~header).join(new, "file_name", "left_semi")
     headed = fresh.where(~header).join(known.unionByName(new), "file_name", "left_semi")
-    classified = materialize(classify_lines(known.unionByName(new).unionByName(waiting).unionByName(headed)), "ingest_batch")
+    ready = materialize(known.unionByName(new).unionByName(waiting).unionByName(headed), "ingest_lines")
+    classified = materialize(classify_lines(ready), "ingest_batch")
     write_batch_partition(classified.where(F.col("line") != "").select(*PARSED_COLUMNS), trips_path, batch_id)
     write_batch_partition(
         classified.where(F.size("reasons") > 0).select("file_name", "line_number", "reasons", "line"), quarantine_path, batch_id
