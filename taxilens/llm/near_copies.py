@@ -6,9 +6,11 @@ their weighted Jaccard similarity is 0.8 or more.
 
 Consistent weighted sampling draws a run from each document so that two documents
 draw the same one with a probability equal to their similarity. Several draws make a
-band; documents that agree on a whole band are compared in full with the first and
-the last document of that band's bucket, never all with all. Groups are what the
-confirmed links connect. Exact copies are folded into one document first.
+band; documents that agree on a whole band share a bucket. They are first compared in
+full with the first and the last document of the bucket, which joins most near copies
+into groups. Then the documents of a bucket that are still in different groups are
+compared with each other, so no near copies that share a bucket are missed. Groups are
+what the confirmed links connect. Exact copies are folded into one document first.
 
 How many documents have a run is counted over all of them, in a table of fixed size
 whose cells runs share; frequent runs, which the weights are about, stand out in it.
@@ -27,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.llm.components import groups
+from taxilens.llm.components import components, groups
 from taxilens.llm.rows import ROW, picked, settled
 from taxilens.llm.text_hash import column_bytes, mixed, shingle_hashes, word_hashes
 
@@ -42,6 +44,8 @@ RARITY = 0.25
 DICE = 1 << 14
 #: Documents compared with the same one by one task, about.
 COMPARED = 500
+#: Documents of a bucket, about, that are held together to compare each with each.
+BLOCK = 250
 
 
 def _runs(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -141,6 +145,83 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, weights: np.ndarray) -> DataF
     return sorted_.mapInArrow(compare, "a long, b long")
 
 
+def _blocks(distinct: DataFrame, tied: DataFrame) -> DataFrame:
+    """Deal documents of different groups that share a bucket into blocks (``block``) in which any two of them meet.
+
+    The ends of a bucket are left out, as all others were compared with them. A group
+    that fills blocks of its own meets only the others, not itself.
+    """
+    bucket = ["band", "key"]
+    rooted = distinct.join(tied.withColumnRenamed("node", ROW), ROW, "left")
+    members = rooted.select(ROW, F.coalesce("root", ROW).alias("root"), F.posexplode("keys").alias(*bucket))
+    ends = members.groupBy(bucket).agg(F.min(ROW).alias("low"), F.max(ROW).alias("high"), F.min("root").alias("a"), F.max("root").alias("b"), F.count("*").alias("n"))
+    inner = settled(members.join(ends.where("n > 3 and a < b").select(*bucket, "low", "high"), bucket).where((F.col(ROW) > F.col("low")) & (F.col(ROW) < F.col("high"))).drop("low", "high"))
+
+    sizes = inner.groupBy(*bucket, "root").agg(F.count("*").alias("n"))
+    small = F.col("n") < BLOCK
+    mixed_ = sizes.groupBy(bucket).agg(F.sum(F.when(small, F.col("n")).otherwise(0)).alias("others"), F.count("*").alias("roots")).where("roots > 1")
+    parts = F.when(small, F.struct(F.lit(-1).cast("long").alias("own"), F.pmod(F.xxhash64("root"), F.floor(F.col("others") / BLOCK) + 1).alias("part")))
+    parts = parts.otherwise(F.struct(F.col("root").alias("own"), F.pmod(F.xxhash64(ROW), F.floor(F.col("n") / BLOCK) + 1).alias("part")))
+    dealt = inner.join(sizes.join(mixed_, bucket), [*bucket, "root"]).select(ROW, "root", *bucket, parts.alias("side"))
+    sides = dealt.select(*bucket, "side").distinct()
+    meeting = sides.join(sides.withColumnRenamed("side", "other"), bucket).where((F.col("side.own") != F.col("other.own")) | (F.col("side.own") == -1))
+    block = F.struct(*bucket, F.least("side", "other").alias("x"), F.greatest("side", "other").alias("y"))
+    return dealt.join(meeting, [*bucket, "side"]).select(ROW, "root", "band", (F.col("side") > F.col("other")).alias("second"), (F.col("side") == F.col("other")).alias("alone"), block.alias("block"))
+
+
+def links_within(sets: list[tuple[np.ndarray, np.ndarray]], roots: np.ndarray, apart: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs of weighted sets that are similar enough, as far as they join different groups.
+
+    ``roots`` names the group of each set; ``apart`` tells which pairs may be compared.
+    """
+    starts = np.cumsum([0, *(len(runs) for runs, _ in sets)])
+    names, run = np.unique(np.concatenate([runs for runs, _ in sets]), return_inverse=True)
+    weight = np.concatenate([w for _, w in sets])
+    total = np.add.reduceat(weight, starts[:-1], dtype=np.float64)
+    roots, found, mine = roots.copy(), [], np.zeros(len(names), weight.dtype)
+    for i in range(len(sets) - 1):
+        open_ = apart[i, i + 1 :] & (roots[i + 1 :] != roots[i])
+        if not open_.any():
+            continue
+        here, rest = slice(starts[i], starts[i + 1]), slice(starts[i + 1], None)
+        mine[run[here]] = weight[here]
+        common = np.add.reduceat(np.minimum(mine[run[rest]], weight[rest]), starts[i + 1 : -1] - starts[i + 1], dtype=np.float64)
+        mine[run[here]] = 0
+        for j in i + 1 + np.flatnonzero(open_ & (common / (total[i] + total[i + 1 :] - common) >= SIMILARITY)):
+            found.append((i, int(j)))
+            roots[roots == roots[j]] = roots[i]
+    return found
+
+
+def _links_in_blocks(texts: DataFrame, distinct: DataFrame, blocks: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Links between documents that meet in a block. Two that share several buckets are compared in the first."""
+
+    def linked(rows: list[dict], sets: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[int, int]]:
+        keys, second = np.array([r["keys"] for r in rows]), np.array([r["second"] for r in rows])
+        apart = (second[:, None] != second) | rows[0]["alone"]
+        for band in range(rows[0]["band"]):
+            apart &= keys[:, band, None] != keys[:, band]
+        return [(rows[i][ROW], rows[j][ROW]) for i, j in links_within(sets, np.array([r["root"] for r in rows]), apart)]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, sets = [], []
+        for batch in batches:
+            found = []
+            for row, (runs, counts) in zip(batch.drop_columns(["text"]).to_pylist(), _runs(batch["text"])):
+                if rows and rows[0]["block"] != row["block"]:
+                    found += linked(rows, sets)
+                    rows, sets = [], []
+                rows.append(row)
+                sets.append((runs, counts * weights[_cell(runs)]))
+            yield pa.record_batch({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+        if rows:
+            found = linked(rows, sets)
+            yield pa.record_batch({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    gathered = texts.join(blocks.join(distinct, ROW), ROW).select(ROW, "root", "band", "second", "alone", "block", "keys", "text")
+    return gathered.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long")
+
+
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """For each row of ``docs``: its ``id``, the ``class_id`` of its group (the smallest id in it) and whether it is ``kept``.
 
@@ -158,6 +239,9 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     signed = settled(texts.withColumn("digest", F.md5("text")).select(ROW, "digest", "text").mapInArrow(sign, f"{ROW} long, digest string, keys array<long>"))
     distinct = signed.groupBy("digest").agg(F.min(ROW).alias("first"), F.min_by("keys", ROW).alias("keys"))
     copies = signed.select(ROW, "digest").join(distinct.select("digest", "first"), "digest").where(F.col(ROW) > F.col("first")).select(ROW, "first")
-    pairs = settled(_candidates(distinct.select(F.col("first").alias(ROW), "keys")))
-    found = groups(rows, copies.union(_confirmed(texts, pairs, weights)))
+    keyed = distinct.select(F.col("first").alias(ROW), "keys")
+    pairs = settled(_candidates(keyed))
+    tied = components(_confirmed(texts, pairs, weights))
+    blocks = settled(_blocks(keyed, tied))
+    found = groups(rows, copies.union(tied).union(_links_in_blocks(texts, keyed, blocks, weights)))
     return found.withColumnsRenamed({"group_id": "class_id", "first": "kept"})

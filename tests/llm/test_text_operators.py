@@ -78,6 +78,27 @@ def test_near_copies_form_groups_and_others_do_not(spark):
     assert all(got[i] == (i, True) for i in range(len(texts)) if i not in (2, 3))
 
 
+def test_near_copies_are_found_among_many_texts_that_are_almost_as_similar(spark):
+    base, pick, texts = prose(600, 11).split(), random.Random(12), []
+
+    def changed(words, times):
+        words = list(words)
+        for at in pick.sample(range(len(words)), times):
+            words[at] = f"new{pick.random()}"
+        return words
+
+    for _ in range(150):
+        core = changed(base, 5)
+        texts += [" ".join(changed(core, 3)), " ".join(changed(core, 3))]
+    got = {r["id"]: r["class_id"] for r in near_copies.near_copies(documents(spark, texts)).collect()}
+    runs = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in map(str.split, texts)]
+    alike = [[len(a & b) / len(a | b) for b in runs] for a in runs]
+    assert 0.75 < np.median(alike) < 0.79
+    sure = [(i, j) for i in range(len(texts)) for j in range(i) if alike[i][j] >= 0.83]
+    assert len(sure) >= 150 and [p for p in sure if got[p[0]] != got[p[1]]] == []
+    assert len(set(got.values())) > 100
+
+
 def test_a_mix_meets_its_targets(spark):
     texts = [prose(10 + i % 50, i) for i in range(300)] + ODD
     sources = [("a", "b", None)[i % 10 % 3] if i % 10 < 3 else "hot" for i in range(len(texts))]
