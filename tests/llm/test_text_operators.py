@@ -69,6 +69,16 @@ def test_repeated_runs_of_lines_go(spark):
     assert all(got[i]["text"] == texts[i] for i in range(4, len(texts)))
 
 
+def test_lines_go_when_their_passage_begins_and_ends_inside_other_lines(spark):
+    lines, before, after = [prose(20, 21), prose(21, 22)], prose(6, 23), prose(6, 24)
+    passage = "\n".join([before, *lines, after])
+    short = "\n".join([before[-9:], *lines, after[:9]])
+    texts = ["one " + passage + " two", *lines, "three four " + passage + " five\nsix", "seven " + short + " eight"]
+    got = {r["doc_id"]: r for r in line_runs.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert got[3]["text"] == f"three four {before}\n{after} five\nsix" and got[3]["n_removed"] == 2
+    assert all(got[i]["text"] == texts[i] for i in (0, 1, 2, 4))
+
+
 def test_near_copies_form_groups_and_others_do_not(spark):
     a, b = prose(300, 9).split(), prose(300, 10)
     changed = [*a[:150], "new", *a[151:]]
