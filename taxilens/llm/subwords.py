@@ -22,6 +22,10 @@ LENGTHS = (3, 4, 5, 6)
 BITS = 17
 #: Bytes looked at together, which bounds the memory that a long text takes.
 PIECE = 1 << 19
+#: A rare n-gram tells classes apart if its shares in them differ by more than this many standard errors.
+TELLING = 3.0
+#: A common one does if its shares differ by this much.
+GREAT = 0.5
 #: Letters and digits of ASCII in lower case, and every byte of other letters; all else parts words.
 LETTERS = np.array([b if b > 127 or chr(b).isalnum() else 32 for b in range(256)], np.uint8)
 
@@ -86,17 +90,26 @@ def sample_features(sample: DataFrame, rare: int = 40, common: float = 0.35) ->
     """Bring the features of a bounded sample to the Spark driver.
 
     N-grams in fewer than ``rare`` texts of the sample (a hundredth of it, if that is
-    less) or in more than the share ``common`` tell nothing that carries over and are
+    less) or in more than the share ``common`` stay only if they tell texts with ``label``
+    1 from those with 0: rare ones if chance hardly explains the difference, common ones
+    if it is great. The others tell nothing that carries over and are
     left out before. Returns the columns of ``sample`` but ``text``, and for each n-gram
     bucket of each text the text's row, the bucket and its share of the text's n-grams.
     """
     texts = sample.withColumn("text", padded(F.col("text")))
     schema = StructType([f for f in texts.schema if f.name != "text"]).add("buckets", ArrayType(IntegerType())).add("shares", ArrayType(FloatType()))
     found = settled(texts.mapInArrow(_with_features, schema))
-    size = found.count()
-    having = found.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n"))
+    sizes = dict(found.groupBy("label").count().collect())
+    size, ones, zeros = sum(sizes.values()), sizes.get(1, 0), sizes.get(0, 0)
+    having = found.select("label", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("ones"), F.count_if(F.col("label") == 0).alias("zeros")).toArrow()
+    n, with_one, with_zero = (having[c].to_numpy() for c in ("n", "ones", "zeros"))
+    apart = np.abs(with_one / max(ones, 1) - with_zero / max(zeros, 1))
+    overall = (with_one + with_zero) / max(ones + zeros, 1)
+    chance = np.sqrt(overall * (1 - overall) * (1 / max(ones, 1) + 1 / max(zeros, 1)))
+    low, high = min(rare, max(2, size // 100)), max(common * size, 2)
+    keep = np.where(n < low, (apart > TELLING * chance) & (n > 1), (n <= high) | (apart >= GREAT))
     telling = np.zeros(1 << BITS, bool)
-    telling[having.where(F.col("n").between(min(rare, max(2, size // 100)), max(common * size, 2))).toArrow()["bucket"].to_numpy()] = True
+    telling[having["bucket"].to_numpy()[keep]] = True
 
     def only_telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

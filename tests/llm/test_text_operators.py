@@ -185,6 +185,19 @@ def test_toxicity_carries_over_to_misspelt_words(spark):
     assert new.select(model.score(F.col("text"))).first()[0] > 0.5
 
 
+def test_toxicity_learns_words_that_few_toxic_texts_have(spark):
+    # The insults are made up for the test; each stands in 1% of the toxic texts. Other texts have a harmless word like them.
+    def word(seed):
+        return "".join(random.Random(seed).choices("klmnopqrstuvwxyz", k=8))
+
+    texts = [prose(30, i) + f" {word(i // 3 % 100 if i % 3 == 0 else 1000 + i)}" * 2 for i in range(3600)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(3600)], "id long, label int")
+    model = toxicity.fitted(picked(documents(spark, texts), id="doc_id", text="text").drop(ROW), labels)
+    new = spark.createDataFrame([(i, prose(30, 9000 + i) + f" {word(i if i < 50 else 9000 + i)}" * 2) for i in range(100)], "id long, text string")
+    judged = new.select("id", model.score(F.col("text")).alias("p")).collect()
+    assert np.mean([(r["p"] >= 0.5) == (r["id"] < 50) for r in judged]) > 0.9
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
 def test_toxicity_without_labels_of_both_kinds_rejects_nothing(spark, labels):
     docs = documents(spark, ["a b", None])
