@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from taxilens.llm import byte_repeats, line_runs, near_copies, packing, quality, secret_scan, source_mix, toxicity, vector_copies, vector_search
+from taxilens.llm import byte_repeats, centroid_clusters, language_model, line_runs, near_copies, packing, quality, secret_scan, source_mix, toxicity
+from taxilens.llm import vector_codes, vector_copies, vector_parts, vector_search
 from taxilens.llm.rows import ROW, picked
 
 
@@ -103,3 +107,52 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.co_train(picked(docs, id="doc_id", text="text", lang="lang", source="source").drop(ROW), known)
     scored = docs.select("doc_id", F.coalesce(_held_out("doc_id"), F.lit(False)).alias("held_out"), model.score(F.col("text"), F.col("lang"), F.col("source")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _first_vectors(rows: DataFrame, order: list, number: int, size: int) -> np.ndarray:
+    """The vectors of the first rows in an order, one per line."""
+    first = rows.orderBy(*order, "vector").limit(number).select("vector").collect()
+    return np.array([r["vector"] for r in first], np.int64).reshape(len(first), size)
+
+
+def _digest(numbers) -> str:
+    """SHA-256 of whole numbers in decimal, joined by commas."""
+    return hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector of 64 components with its cluster, of 40, and how tight the clusters are."""
+    found = picked(_table(spark, folder, "embeddings"), id="vec_id", vector="embedding").where(vector_search.usable(F.col("vector")) & (F.size("vector") == 64))
+    rows = found.withColumn("vector", vector_parts.whole_numbers(F.col("vector"), 256))
+    starts = _first_vectors(rows, [F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256).asc_nulls_last()], 40, 64)
+    made = centroid_clusters.clusters(rows, starts)
+    members = made.members.withColumnsRenamed({"id": "vec_id"})
+    inertia = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia")).select("*", F.sum("cluster_inertia").over(Window.partitionBy()).alias("inertia"))
+    names = spark.createDataFrame([(i, _digest(c)) for i, c in enumerate(made.centroids)], "cluster int, centroid_sha256 string")
+    return members.join(F.broadcast(inertia.join(names, "cluster")), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def vector_codes_of_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four bytes, one per quarter of its components, and what the codes lose.
+
+    Vectors of another length than most (the shorter, if two are as common) have no code.
+    """
+    found = picked(_table(spark, folder, "embeddings"), id="vec_id", label="label", vector="embedding").where(vector_search.usable(F.col("vector")))
+    common = found.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    size = common["size"] if common else 0
+    rows = found.where(F.size("vector") == size).select(F.struct("id", "label").alias("id"), vector_parts.whole_numbers(F.col("vector"), 1024).alias("vector"))
+    starts = _first_vectors(rows, [F.col("id.id").asc_nulls_last()], 256, size)
+    made = vector_codes.encode(rows, np.array_split(starts, 4, axis=1))
+    members = made.members.select("id.*", F.lower(F.hex("code")).alias("code"), "error")
+    by_label = members.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = _digest(x for book in made.codebooks for x in book.ravel())
+    together = members.alias("m").join(by_label.alias("l"), F.col("m.label").eqNullSafe(F.col("l.label")))
+    return together.select(F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, by a language model that never saw a tenth of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    docs = picked(_table(spark, folder, "documents"), doc_id="doc_id", text="text").withColumn("held_out", held_out)
+    found = language_model.scores(docs.withColumn("training", ~F.col("held_out")))
+    return found.drop(ROW, "training")
