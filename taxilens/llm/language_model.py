@@ -28,6 +28,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -183,37 +184,49 @@ def contexts(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         place = np.arange(low, min(low + PIECE, len(units)))
         text = np.searchsorted(at, place, "right") - 1
         into = place - at[text]
-        yield np.where(into > 1, units[np.maximum(place - 2, 0)], START), np.where(into > 0, units[np.maximum(place - 1, 0)], START), units[place], text
+        # Numpy takes rows by its own index type several times faster.
+        own = units[place].astype(np.intp)
+        yield np.where(into > 1, units[np.maximum(place - 2, 0)], START).astype(np.intp), np.where(into > 0, units[np.maximum(place - 1, 0)], START).astype(np.intp), own, text
 
 
-def _added(rows: np.ndarray, values: np.ndarray, number: int) -> np.ndarray:
-    """Sums of the rows of ``values`` that have the same number in ``rows``."""
-    width = values.shape[1]
-    cells = rows.astype(np.int64)[:, None] * width + np.arange(width)
-    return np.bincount(cells.ravel(), values.ravel(), number * width).reshape(number, width).astype(np.float32)
+def _logistic(x: np.ndarray) -> np.ndarray:
+    """The logistic function, computed in place: new arrays cost more time than the arithmetic."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
 
 
-def learn(network: Network, pieces: Iterator[tuple], frequency: np.ndarray, rate: float) -> tuple[Network, int]:
+def _added(rows: np.ndarray, columns: np.ndarray, number: int) -> np.ndarray:
+    """Sums of the values that have the same row number; ``columns`` has a line per column."""
+    return np.stack([np.bincount(rows, column, number) for column in columns], axis=1).astype(np.float32)
+
+
+def learn(network: Network, pieces: Iterator[tuple], frequency: np.ndarray, rate: float, seed: int = 0) -> tuple[Network, int]:
     """Go once through ``pieces`` of tokens by noise-contrastive estimation; also returns how many tokens there were."""
     second, first, target, bias = (p.copy() for p in network.parts)
     slopes = [np.full(p.shape, 1e-2, np.float32) for p in network.parts]
     share = frequency / frequency.sum()
     expected = np.log(NOISE * share).astype(np.float32)
-    draw, seen = np.random.default_rng(1), 0
+    draw, seen = np.random.default_rng(seed), 0
     for piece in pieces:
         order = draw.permutation(len(piece[2]))
         seen += len(order)
         for start in range(0, len(order), BATCH):
             two, one, token = (p[order[start : start + BATCH]] for p in piece[:3])
             noise = draw.choice(START, NOISE, p=share)
-            context = second[two] + first[one]
-            real = 1 / (1 + np.exp(expected[token] - bias[token] - (context * target[token]).sum(1)))
-            drawn = 1 / (1 + np.exp(expected[noise] - bias[noise] - context @ target[noise].T))
+            context, own, others = second.take(two, 0) + first.take(one, 0), target.take(token, 0), target.take(noise, 0)
+            real = _logistic((context * own).sum(1) + (bias - expected).take(token))
+            drawn = context @ others.T
+            drawn += (bias - expected).take(noise)
+            drawn = _logistic(drawn)
             up = (1 - real)[:, None]
-            pull = up * target[token] - drawn @ target[noise]
-            of_target = _added(token, np.hstack([up * context, up]), START)
+            pull = up * own - drawn @ others
+            of_target = _added(token, np.vstack([(up * context).T, up.T]), START)
             np.subtract.at(of_target, noise, np.hstack([drawn.T @ context, drawn.sum(0)[:, None]]))
-            steps = [_added(two, pull, START + 1), _added(one, pull, START + 1), of_target[:, :-1], of_target[:, -1]]
+            columns = np.ascontiguousarray(pull.T, np.float64)
+            steps = [_added(two, columns, START + 1), _added(one, columns, START + 1), of_target[:, :-1], of_target[:, -1]]
             for part, slope, step in zip((second, first, target, bias), slopes, steps):
                 step = step / len(token)
                 slope += step * step
@@ -225,11 +238,12 @@ def trained(texts: DataFrame, frequency: np.ndarray, rounds: int = 3, rate: floa
     """A network that went through all ``texts`` (``units``) once a round."""
     network = untrained(frequency)
     context = texts.sparkSession.sparkContext
-    for _ in range(rounds):
+    for step in range(rounds):
         start = context.broadcast(network)
 
-        def one_task(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
-            made, seen = learn(start.value, (piece for batch in batches for piece in contexts(batch["units"])), frequency, rate)
+        def one_task(batches: Iterator[pa.RecordBatch], start=start, step=step) -> Iterator[pa.RecordBatch]:
+            pieces = (piece for batch in batches for piece in contexts(batch["units"]))
+            made, seen = learn(start.value, pieces, frequency, rate, rounds * TaskContext.get().partitionId() + step)
             if seen:
                 flat = np.concatenate([p.ravel() for p in made.parts]).astype(np.float64) * seen
                 yield pa.record_batch([pa.array([np.r_[flat, seen].tobytes()])], ["model"])
@@ -276,7 +290,8 @@ def scores(texts: DataFrame, training: str = "training") -> DataFrame:
         network, sums = shared.value
         total = np.zeros(len(column))
         for two, one, token, text in contexts(column):
-            score = ((network.second[two] + network.first[one]) * network.target[token]).sum(1) + network.bias[token] - sums[two, one]
+            own = network.target.take(token, 0)
+            score = ((network.second.take(two, 0) + network.first.take(one, 0)) * own).sum(1) + network.bias.take(token) - sums[two, one]
             total += np.bincount(text, score, len(column))
         return pa.array(total / np.log(10))
 

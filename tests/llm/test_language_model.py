@@ -54,8 +54,8 @@ def test_learns_which_units_follow_each_other():
     frequency = np.r_[np.full(40, 100.0), np.full(lm.START - 40, 0.5)]
     columns = [pa.array([((np.arange(30) + start) % 40).astype(np.int16).tobytes() for start in range(first, first + 40)]) for first in (0, 7)]
     network = lm.untrained(frequency)
-    for _ in range(400):
-        network, seen = lm.learn(network, lm.contexts(columns[0]), frequency, 0.1)
+    for seed in range(150):
+        network, seen = lm.learn(network, lm.contexts(columns[0]), frequency, 0.1, seed)
     assert seen == 1200
     two, one, token, text = next(lm.contexts(columns[1]))
     assert (two[:3].tolist(), one[:3].tolist(), text[[0, 29, 30]].tolist()) == ([lm.START, lm.START, 7], [lm.START, 7, 8], [0, 0, 1])
