@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.llm import subwords
+from taxilens.llm.text_hash import mixed
 
 #: Cells that languages and sources are hashed into.
 CELLS = 16
@@ -106,17 +107,17 @@ def co_train(docs: DataFrame, labels: DataFrame, per_class: int = 1200, unlabell
     rows, doc, bucket, share = subwords.sample_features(training_sample(docs, labels, per_class, unlabelled))
     label, size = rows["label"].to_numpy(), rows.num_rows
     share = share * np.float32(SCALE)
-    page = np.array(rows["page"].to_pylist(), float).reshape(size, -1)
-    width = page.shape[1]
     good, bad = (label == 1).sum(), (label == 0).sum()
     if not good or not bad:
         prior = np.log((good + 0.5) / (bad + 0.5))
         return QualityModel(np.zeros((1 << subwords.BITS) + 1), np.zeros(2 * CELLS + 8), np.array([0, 0, prior]))
+    page = np.array(rows["page"].to_pylist(), float)
+    width = page.shape[1]
     centre, spread = page.mean(0), page.std(0) + 1e-6
     page = (page - centre) / spread
 
     total = labels.where(F.col("label").isin(0, 1)).agg(F.avg("label")).first()[0]
-    judge = (label >= 0) & (rows["id"].to_numpy() % 4 == 0)
+    judge = (label >= 0) & (mixed(rows["id"].to_numpy().astype(np.uint64)) % 4 == 0)
     views = [
         (lambda w: np.bincount(doc, share * w[bucket], size), lambda e: np.bincount(bucket, share * e[doc], 1 << subwords.BITS), 1 << subwords.BITS),
         (lambda w: page @ w, lambda e: page.T @ e, width),

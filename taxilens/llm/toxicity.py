@@ -70,12 +70,16 @@ def train(sample: DataFrame, positive_share: float, dimension: int = 8, epochs:
         return ToxicityModel(np.zeros(1 << subwords.BITS, np.float32), float(np.log((positives + 0.5) / (size - positives + 1.5))))
     texts = np.bincount(bucket, minlength=1 << subwords.BITS)
     used = np.flatnonzero(texts)
-    bucket, share = (np.cumsum(texts > 0, dtype=np.int32) - 1)[bucket], share * np.float32(SCALE)
-    order = np.argsort(bucket, kind="stable")
+    # These arrays are by far the largest: they are changed in place, and nothing is kept longer than needed.
+    np.take(np.cumsum(texts > 0, dtype=np.int32) - 1, bucket, out=bucket, mode="clip")
+    share *= np.float32(SCALE)
+    doc_first = np.flatnonzero(np.diff(doc, prepend=-1))
+    doc_at = doc[doc_first]
+    order = np.argsort(bucket, kind="stable").astype(np.int32)
     by_bucket, share_by_bucket = doc[order], share[order]
-    doc_at, doc_first = np.unique(doc, return_index=True)
-    first = np.searchsorted(bucket[order], np.arange(len(used)))
+    first = np.r_[0, np.cumsum(texts[used])[:-1]]
     del doc, order
+    each = np.empty(len(bucket), np.float32)
 
     importance = np.where(label == 1, positive_share / positives, (1 - positive_share) / (size - positives))
     random = np.random.default_rng(0)
@@ -84,9 +88,13 @@ def train(sample: DataFrame, positive_share: float, dimension: int = 8, epochs:
     for step in range(1, epochs + 1 if len(used) else 1):
         vectors, softmax, bias = parts
         logit = np.full(size, bias[0])
-        logit[doc_at] += np.add.reduceat(share * (vectors @ softmax).astype(np.float32)[bucket], doc_first)
+        np.take((vectors @ softmax).astype(np.float32), bucket, out=each, mode="clip")
+        np.multiply(each, share, out=each)
+        logit[doc_at] += np.add.reduceat(each, doc_first)
         error = (1 / (1 + np.exp(-np.clip(logit, -700, 700))) - label) * importance
-        pull = np.add.reduceat(share_by_bucket * error.astype(np.float32)[by_bucket], first)
+        np.take(error.astype(np.float32), by_bucket, out=each, mode="clip")
+        np.multiply(each, share_by_bucket, out=each)
+        pull = np.add.reduceat(each, first)
         for k, slope in enumerate((np.outer(pull, softmax) + decay * vectors, vectors.T @ pull, np.array([error.sum()]))):
             mean[k] = 0.9 * mean[k] + 0.1 * slope
             square[k] = 0.99 * square[k] + 0.01 * slope**2

@@ -223,3 +223,13 @@ def test_operators_take_empty_tables(spark):
     assert packing.pack(picked(none, id="doc_id", length="n_chars")).count() == 0
 
 
+
+
+def test_quality_of_ids_that_are_all_multiples_and_of_no_documents(spark):
+    texts = [f"clear and useful {word}" if i % 2 else f"buy cheap {word} now" for i, word in enumerate(prose(240, 31).split())]
+    rows = spark.createDataFrame([(4 * i, t, "en", "web", i % 2) for i, t in enumerate(texts)], "id long, text string, lang string, source string, label int")
+    model = quality.co_train(rows.drop("label"), rows.select("id", "label").where("id % 12 != 0"))
+    scored = rows.select("label", model.score(F.col("text"), F.col("lang"), F.col("source")).alias("score")).collect()
+    assert sum((r["score"] > 0.5) == r["label"] for r in scored) > 0.95 * len(scored)
+    none = rows.where("id < 0")
+    assert none.select(quality.co_train(none.drop("label"), none.select("id", "label")).score(F.col("text"), F.col("lang"), F.col("source"))).count() == 0
