@@ -15,9 +15,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.functions import in_month, months_between
-from taxilens.plans import analytics, fleet, highlights, insights, models, network, quality, refresh, report, restatement, rollup, sketches
+from taxilens.plans import analytics, dispatch, fleet, highlights, insights, models, moves, network, quality, refresh, report, restatement, rollup, shifts, sketches
 from taxilens.sources import csv_lines
-from taxilens.sources.tables import TRIP_SCHEMA, csv_lines_in, table_path, trips_in, zones_in
+from taxilens.sources.tables import TRIP_SCHEMA, csv_lines_in, rides_in, table_path, trips_in, zones_in
 from taxilens.streaming import aggregates as stream_aggregates
 from taxilens.streaming import dedupe as stream_dedupe
 from taxilens.streaming import ingest as stream_ingest
@@ -406,6 +406,14 @@ def sampled_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.sampled_monthly_revenue(trips_in(spark, data_dir))
 
 
+def any_range_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct routes and trips of a day, of a month over New Year, of January 2024 and of all six months."""
+    path = new_location(spark, "route_days")
+    sketches.store_route_days(trips_in(spark, data_dir), path)
+    ranges = [(date(2024, 2, 29), date(2024, 2, 29)), (date(2023, 12, 15), date(2024, 1, 14)), (date(2024, 1, 1), date(2024, 1, 31)), (date(2023, 11, 1), date(2024, 4, 30))]
+    return sketches.any_range_routes(spark.read.parquet(path), ranges)
+
+
 # --- the flow graph ---------------------------------------------------------------
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -517,3 +525,30 @@ def tip_share_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_pair_travel_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median trip minutes per pickup and drop-off zone and hour of day."""
     return analytics.zone_pair_travel_time(trips_in(spark, data_dir))
+
+
+def demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from November 2023 to April 2024 on which a zone's daily trips changed lastingly."""
+    return shifts.demand_shifts(trips_in(spark, data_dir))
+
+
+# --- cars for bookings -------------------------------------------------------------
+
+def nearest_free_car(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every booking, when a car last came free in its zone and how many minutes ago."""
+    return dispatch.nearest_free_car(rides_in(spark, data_dir), trips_in(spark, data_dir))
+
+
+def served_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every booking, when the car that serves it came free; no car serves two."""
+    return dispatch.served_bookings(rides_in(spark, data_dir), trips_in(spark, data_dir))
+
+
+def empty_car_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest moves of empty cars between zones in every hour of January 2024."""
+    return moves.empty_car_moves(trips_in(spark, data_dir), zones_in(spark, data_dir), REPORT_MONTH)
+
+
+def travel_time_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usual trip minutes between any two zones, learnt from November 2023 to March 2024."""
+    return moves.travel_time_estimates(trips_in(spark, data_dir), zones_in(spark, data_dir), date(2023, 11, 1), date(2024, 3, 31))

@@ -10,6 +10,8 @@ squared, so the exact aggregate is smaller than any sketch would need to be.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,3 +81,30 @@ def sampled_monthly_revenue(trips: DataFrame, fraction: float = 0.1, seed: int |
         (F.col("sampled_rows") / F.lit(fraction)).alias("est_trips"),
         (F.coalesce(F.col("rev").cast("double"), F.lit(0.0)) / F.lit(fraction)).alias("est_revenue"),
     )
+
+
+# --- distinct routes of any range of days --------------------------------------------
+
+def store_route_days(trips: DataFrame, path: str) -> None:
+    """Add one row per pickup day of ``trips`` to the summaries at ``path``: its trips, and a sketch of its routes.
+
+    A sketch keeps the smallest hashes of a day's routes, some ten thousand at most, however
+    many trips there are. Sketches merge without counting a route twice, in any order. Trips of a
+    day that arrive later may be added by themselves.
+    """
+    known = trips.where(F.col(PICKUP).isNotNull() & F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
+    route = F.concat_ws(">", "PULocationID", "DOLocationID")
+    days = known.groupBy(F.to_date(PICKUP).alias("day")).agg(F.count("*").alias("trip_count"), F.theta_sketch_agg(route, 14).alias("routes"))
+    days.write.mode("append").parquet(path)
+
+
+def any_range_routes(summaries: DataFrame, ranges: list[tuple[date, date]]) -> DataFrame:
+    """Distinct routes (exact for some ten thousand, else estimated within about 2%) and trips of each range of days, both ends included.
+
+    Reads only the daily ``summaries``. Ranges without trips have zeros.
+    """
+    asked = summaries.sparkSession.createDataFrame(list(dict.fromkeys(ranges)), "first_day date, last_day date")
+    every = F.array(*(F.struct(F.lit(first).alias("first_day"), F.lit(last).alias("last_day")) for first, last in dict.fromkeys(ranges)))
+    within = summaries.select("*", F.inline(F.filter(every, lambda r: F.col("day").between(r["first_day"], r["last_day"]))))
+    found = within.groupBy("first_day", "last_day").agg(F.theta_sketch_estimate(F.theta_union_agg("routes", 14)).alias("distinct_routes"), F.sum("trip_count").alias("trip_count"))
+    return asked.join(found, ["first_day", "last_day"], "left").na.fill(0, ["distinct_routes", "trip_count"]).select("first_day", "last_day", "distinct_routes", "trip_count")

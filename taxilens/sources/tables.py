@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -64,6 +65,9 @@ FARE_COMPONENTS = [
 ZONE_FIELDS = [("LocationID", IntegerType()), ("Borough", StringType()), ("Zone", StringType()), ("service_zone", StringType())]
 ZONE_SCHEMA = StructType([StructField(n, t, True) for n, t in ZONE_FIELDS])
 
+RIDE_FIELDS = [("ride_id", LongType()), ("booked_at", TimestampNTZType()), ("pickup_zone_id", IntegerType()), ("dropoff_zone_id", IntegerType())]
+RIDE_SCHEMA = StructType([StructField(n, t, True) for n, t in RIDE_FIELDS])
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a folder of Parquet tables."""
@@ -111,5 +115,10 @@ def zones_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_zones(spark, table_path(data_dir, "taxi_zones"))
 
 
+def rides_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides booked in the app, in their canonical schema."""
+    return conform(spark.read.parquet(table_path(data_dir, "app_rides")), RIDE_SCHEMA)
+
+
 def csv_lines_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_lines(spark, table_path(data_dir, "trip_csv_lines"))

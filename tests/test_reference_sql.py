@@ -11,7 +11,7 @@ import pytest
 from taxilens import jobs
 from taxilens.plans import sql as reference_sql
 
-TABLES = ("trips", "taxi_zones", "trip_csv_lines")
+TABLES = ("trips", "taxi_zones", "trip_csv_lines", "app_rides")
 
 
 def _norm(v):
