@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.llm.rows import ROW, settled
+from taxilens.llm.rows import ROW, picked, settled
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 
@@ -58,7 +58,7 @@ def best_fit(pieces: Sequence[int], lengths: Sequence[int], overhead: int = 32)
 def pack(items: DataFrame, lengths: Sequence[int] = LENGTHS, group_pieces: int = 50_000) -> DataFrame:
     """Pack ``items`` (``id``, ``length`` in tokens, row key).
 
-    Returns a row per piece: ``id``, its ``start`` and ``length`` in the document, the
+    Returns a row per piece: the row key, ``id``, its ``start`` and ``length`` in the document, the
     ``sequence`` that it goes to, its ``offset`` there and that sequence's ``capacity``.
     Items that are empty or of null length give one row without a sequence.
     """
@@ -73,10 +73,30 @@ def pack(items: DataFrame, lengths: Sequence[int] = LENGTHS, group_pieces: int =
         table = table.sort_by([(ROW, "ascending"), ("start", "ascending")])
         where, offset, capacity = best_fit(table["length"].to_pylist(), lengths)
         first = table["group"][0].as_py() << 32
-        return table.select(["id", "start", "length"]).append_column("sequence", pa.array([first + k for k in where], pa.int64())).append_column("offset", pa.array(offset, pa.int64())).append_column("capacity", pa.array([capacity[k] for k in where], pa.int64()))
+        return table.select([ROW, "id", "start", "length"]).append_column("sequence", pa.array([first + k for k in where], pa.int64())).append_column("offset", pa.array(offset, pa.int64())).append_column("capacity", pa.array([capacity[k] for k in where], pa.int64()))
 
     full = pieces.where("length > 0").withColumn("group", F.pmod(F.xxhash64(ROW, "start"), F.lit(groups)))
-    columns = f"id {kind}, start long, length long, sequence long, offset long, capacity long"
+    columns = f"{ROW} long, id {kind}, start long, length long, sequence long, offset long, capacity long"
     none = F.lit(None).cast("long")
-    empty = pieces.where("length = 0").select("id", "start", "length", none.alias("sequence"), none.alias("offset"), none.alias("capacity"))
+    empty = pieces.where("length = 0").select(ROW, "id", "start", "length", none.alias("sequence"), none.alias("offset"), none.alias("capacity"))
     return full.groupBy("group").applyInArrow(packed, columns).unionByName(empty)
+
+
+def pack_texts(docs: DataFrame, word: str, id_column: str = "doc_id", text_column: str = "text", lengths: Sequence[int] = LENGTHS) -> DataFrame:
+    """Pack the texts of ``docs``, measured in matches of the pattern ``word``; every piece comes with its text.
+
+    Adds ``copy``, a number for each row of ``docs``, as ids may come several times. The pieces
+    of a copy, in order of ``start``, make up its text again.
+    """
+    rows = picked(docs, id=id_column, text=text_column).withColumn("length", F.regexp_count("text", F.lit(word)).cast("long"))
+    most = max(lengths)
+
+    def cut(words):
+        part = lambda start: F.array_join(F.slice(words, (start + 1).cast("int"), F.when(start + most < F.col("length"), most).otherwise(F.size(words)).cast("int")), "")
+        return F.transform(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(most).cast("long")), lambda start: F.struct(start.alias("start"), part(start).alias("text")))
+
+    # A word with the space before it, or the space after the last one.
+    pieces = F.flatten(F.transform(F.array(F.regexp_extract_all("text", F.lit(rf"\s*{word}|\s+$"), F.lit(0))), cut))
+    whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("text")))
+    texts = rows.select(ROW, F.inline(F.when(F.col("length") > most, pieces).otherwise(whole)))
+    return pack(rows, lengths).join(texts, [ROW, "start"]).select(F.col("id").alias(id_column), F.col(ROW).alias("copy"), "start", "length", "sequence", "offset", "capacity", "text")

@@ -51,7 +51,7 @@ def source_mix_shares(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 512 to 8,192 words."""
     docs = picked(_table(spark, folder, "documents"), id="doc_id", text="text")
-    return packing.pack(docs.withColumn("length", F.regexp_count("text", F.lit(r"\S+")))).withColumnRenamed("id", "doc_id")
+    return packing.pack(docs.withColumn("length", F.regexp_count("text", F.lit(r"\S+")))).drop(ROW).withColumnRenamed("id", "doc_id")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,10 +115,11 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
 
 
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source", plan: MixPlan = MixPlan()) -> DataFrame:
-    """The mix itself: rows of ``docs``, each as often as it is drawn, shard by shard in shuffled order."""
-    draws = mix(docs, id_column, text_column, source_column, plan).select(ROW, "size", F.posexplode("draws").alias("time", "draw"))
-    text = F.col(f"__c{docs.columns.index(text_column)}")
-    start = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0)), F.lit(1), F.col("draw.words").cast("int")), "")
-    drawn = whole(docs).join(draws, ROW).withColumn("__text", F.when(F.col("draw.words") < F.col("size"), start).otherwise(text))
+    """The mix itself: rows of ``docs``, each as often as it is drawn, shard by shard in shuffled order.
+
+    Documents stay whole: the one in which a source's target ends comes in if at least half of it is due.
+    """
+    draws = mix(docs, id_column, text_column, source_column, plan).select(ROW, "size", F.posexplode("draws").alias("time", "draw")).where(F.col("draw.words") * 2 >= F.col("size"))
+    drawn = whole(docs).join(draws, ROW)
     shuffled = drawn.repartition("draw.shard", F.pmod(F.xxhash64(ROW), F.lit(16))).sortWithinPartitions("draw.shard", F.xxhash64(ROW, "time", F.lit(plan.seed)))
-    return restored(shuffled, docs, **{text_column: "__text"})
+    return restored(shuffled, docs)

@@ -126,7 +126,11 @@ def test_a_mix_meets_its_targets(spark):
     assert {s: w for s, w in taken.items() if abs(w - s[1]) > 1} == {}
     mixed = source_mix.mixed_documents(documents(spark, texts, sources=sources), plan=plan)
     assert mixed.columns == SCHEMA.replace(" long", "").replace(" string", "").split(", ")
-    assert sum(len((r[1] or "").split()) for r in mixed.collect()) == sum(taken.values())
+    drawn = mixed.collect()
+    assert all(r["text"] == texts[r["doc_id"]] for r in drawn)
+    # Only the document in which a source's target ends is taken whole or not at all.
+    longest = max(len((t or "").split()) for t in texts)
+    assert abs(sum(len((r["text"] or "").split()) for r in drawn) - sum(taken.values())) <= len(taken) * longest / 2
 
 
 def test_targets_stop_at_three_times_the_source():
