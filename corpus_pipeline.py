@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from taxilens.llm import line_runs, near_copies, packing, source_mix
 from taxilens.llm.queries import toxicity_model
-from taxilens.llm.rows import ROW, picked, restored, whole
+from taxilens.llm.rows import ROW, restored, whole
 from taxilens.workspace import materialize
 
 
@@ -50,9 +50,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Give every document its place in a training sequence."""
-    sized = picked(docs, id="doc_id", text="text").withColumn("length", F.regexp_count("text", F.lit(source_mix.WORD)))
-    return packing.pack(sized).withColumnRenamed("id", "doc_id")
+    """Give every document its place in a training sequence, with the text that goes there."""
+    return packing.pack_texts(docs, source_mix.WORD)
 
 
 STAGES = [

@@ -288,9 +288,10 @@ def borough_payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split trips into an accepted table and a quarantine table with reasons; read both back."""
-    path = new_location(spark, "quarantine")
-    quality.write_quarantine(trips_in(spark, data_dir), path)
-    return quality.read_classified(spark, path)
+    root = new_location(spark, "quarantine")
+    tables = f"{root}/accepted_trips", f"{root}/quarantined_trips"
+    quality.write_quarantine(trips_in(spark, data_dir), *tables)
+    return quality.read_classified(spark, *tables)
 
 
 def trip_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

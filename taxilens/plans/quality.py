@@ -69,26 +69,22 @@ def classify_trips(trips: DataFrame) -> DataFrame:
     return out.select(*TRIP_TABLE_COLUMNS, status.alias("status"), "reasons")
 
 
-CLASSIFIED_SCHEMA = StructType(
-    TRIP_SCHEMA.fields + [StructField("status", StringType(), True), StructField("reasons", ArrayType(StringType()), True)]
-)
+REASONS_SCHEMA = StructType([*TRIP_SCHEMA.fields, StructField("reasons", ArrayType(StringType()), True)])
 
 
-def read_classified(spark: SparkSession, path: str) -> DataFrame:
-    """Both tables written by :func:`write_quarantine`, with ``status`` (works when either is empty)."""
-    return spark.read.schema(CLASSIFIED_SCHEMA).parquet(path).select(*TRIP_TABLE_COLUMNS, "status", "reasons")
+def write_quarantine(trips: DataFrame, accepted_path: str, quarantine_path: str) -> None:
+    """Write accepted trips as one table, and as another those that failed a check, with their reasons."""
+    classified = classify_trips(trips)
+    classified.where(F.col("status") == "accepted").select(*TRIP_TABLE_COLUMNS).write.mode("overwrite").parquet(accepted_path)
+    classified.where(F.col("status") == "quarantined").select(*TRIP_TABLE_COLUMNS, "reasons").write.mode("overwrite").parquet(quarantine_path)
 
 
-def write_quarantine(trips: DataFrame, path: str) -> tuple[str, str]:
-    """Classify ``trips`` in one pass and write accepted and quarantined rows as two tables.
-
-    The output is one Parquet dataset partitioned by ``status``; its
-    ``status=accepted`` folder is the accepted trip table and its
-    ``status=quarantined`` folder the quarantine table (rows with reasons).
-    Returns both table paths.
-    """
-    classify_trips(trips).write.mode("overwrite").partitionBy("status").parquet(path)
-    return f"{path}/status=accepted", f"{path}/status=quarantined"
+def read_classified(spark: SparkSession, accepted_path: str, quarantine_path: str) -> DataFrame:
+    """Both tables that :func:`write_quarantine` wrote as one, with ``status`` (works when either is empty)."""
+    accepted = spark.read.schema(TRIP_SCHEMA).parquet(accepted_path).withColumn("reasons", F.array().cast("array<string>"))
+    tables = {"accepted": accepted, "quarantined": spark.read.schema(REASONS_SCHEMA).parquet(quarantine_path)}
+    parts = [table.select(*TRIP_TABLE_COLUMNS, F.lit(status).alias("status"), "reasons") for status, table in tables.items()]
+    return parts[0].union(parts[1])
 
 
 # --- per-file checks ----------------------------------------------------------------
