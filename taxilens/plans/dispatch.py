@@ -1,7 +1,7 @@
 """Free cars for bookings: when one last came free, and which bookings the fleet can serve.
 
 A car comes free where and when a trip ends. Bookings and cars meet in stretches of one
-zone and a few minutes, so a busy zone is spread over many tasks. What a stretch needs to know
+zone and some time, so a busy zone is spread over many tasks. What a stretch needs to know
 of earlier ones is one row per stretch, whose number grows with the clock and not with the trips.
 """
 
@@ -68,7 +68,7 @@ def _cars_for(group: pd.DataFrame, patience: int) -> tuple[pd.DataFrame, np.ndar
     return bookings, cars, np.searchsorted(cars, at - patience, "left"), np.searchsorted(cars, at, "right")
 
 
-def served_bookings(rides: DataFrame, trips: DataFrame, patience_minutes: int = 15) -> DataFrame:
+def served_bookings(rides: DataFrame, trips: DataFrame, patience_minutes: int = 15, stretch_minutes: int = 10080) -> DataFrame:
     """When the car of every booking came free: in its zone, at most ``patience_minutes`` before, and for no other booking.
 
     Bookings are served in order of time, then id; each takes the car that has waited
@@ -76,12 +76,12 @@ def served_bookings(rides: DataFrame, trips: DataFrame, patience_minutes: int =
     one car. A stretch of bookings is worked on by itself, first to see what it does to the
     row of waiting cars and then, once the stretches before it are known, to deal cars out.
     """
-    patience = patience_minutes * MINUTE
+    patience, length = patience_minutes * MINUTE, stretch_minutes * MINUTE
     cars = dedupe_trips(trips.where(_can_meet("DOLocationID", DROPOFF)))
     free = cars.select(F.col("DOLocationID").alias("zone"), wall_micros(DROPOFF).alias("at"))
-    number = F.floor(F.col("at") / patience)
-    # A car can wait into the next stretch, so it stands in both.
-    free = free.withColumn("stretch", F.explode(F.array(number, number + 1))).select("zone", "stretch", "at", F.lit(0).cast("long").alias("ride_id"), F.lit(True).alias("is_car"))
+    number = F.floor(F.col("at") / length)
+    # A car can wait into the next stretch, and then stands in both.
+    free = free.withColumn("stretch", F.explode(F.array_distinct(F.array(number, F.floor((F.col("at") + patience) / length))))).select("zone", "stretch", "at", F.lit(0).cast("long").alias("ride_id"), F.lit(True).alias("is_car"))
     wanted = rides.where(_can_meet("pickup_zone_id", "booked_at")).select(F.col("pickup_zone_id").alias("zone"), wall_micros("booked_at").alias("at"), "ride_id")
     wanted = wanted.select("zone", number.alias("stretch"), "at", "ride_id", F.lit(False).alias("is_car"))
     events = materialize(free.union(wanted), "cars_and_bookings")
@@ -116,9 +116,9 @@ def served_bookings(rides: DataFrame, trips: DataFrame, patience_minutes: int =
 
     effects = events.groupBy("zone", "stretch").applyInPandas(effect, "zone int, stretch long, n long, low long, high long")
     # Cars are numbered within a stretch from the oldest that can still be there; `before` turns that into numbers of the zone.
-    own = events.where(F.col("is_car") & (number == F.col("stretch"))).groupBy("zone", "stretch").agg(F.count("*").alias("cars"))
-    older = Window.partitionBy("zone").orderBy("stretch").rangeBetween(Window.unboundedPreceding, -2)
-    numbered = effects.join(own, ["zone", "stretch"], "left").withColumn("before", F.coalesce(F.sum("cars").over(older), F.lit(0)))
+    own = events.where("is_car").groupBy("zone", "stretch").agg(F.count_if(number == F.col("stretch")).alias("cars"), F.count_if(number != F.col("stretch")).alias("carried"))
+    older = Window.partitionBy("zone").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = effects.join(own, ["zone", "stretch"], "left").withColumn("before", F.coalesce(F.sum("cars").over(older), F.lit(0)) - F.coalesce("carried", F.lit(0)))
     known = numbered.groupBy("zone").applyInPandas(starts, "zone int, stretch long, following long")
     dealt = events.groupBy("zone", "stretch").cogroup(known.groupBy("zone", "stretch")).applyInPandas(deal, "ride_id long, at long")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

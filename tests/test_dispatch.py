@@ -66,5 +66,5 @@ def test_served_bookings(spark, seed, bookings, trips):
         if in_reach:
             want[ride] = in_reach[0]
             cars[zone].remove(in_reach[0])
-    got = dispatch.served_bookings(*tables(spark, rides, ended)).collect()
+    got = dispatch.served_bookings(*tables(spark, rides, ended), stretch_minutes=40).collect()
     assert len(got) == len(rides) and dict(map(tuple, got)) == want
