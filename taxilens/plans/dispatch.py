@@ -7,8 +7,13 @@ of earlier ones is one row per stretch, whose number grows with the clock and no
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,21 +65,28 @@ def nearest_free_car(rides: DataFrame, trips: DataFrame, stretch_minutes: int =
 # min(max(next + n, low), high), so every stretch of bookings comes down to three numbers.
 
 
-def _cars_for(group: pd.DataFrame, patience: int) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]:
-    """Bookings in order, the times of all cars in reach, and per booking how many are too old and how many have come."""
-    cars = np.sort(group.loc[group["is_car"], "at"].to_numpy())
-    bookings = group[~group["is_car"]].sort_values(["at", "ride_id"], kind="stable")
-    at = bookings["at"].to_numpy()
-    return bookings, cars, np.searchsorted(cars, at - patience, "left"), np.searchsorted(cars, at, "right")
+def _stretches(table: pa.Table, patience: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """The stretches of a table sorted by zone, stretch, bookings before cars, and time.
+
+    For each: its first row, its number of bookings, the times of all cars in reach, and per booking
+    how many cars are too old and how many have come.
+    """
+    zone, stretch, is_car, at = (table[name].to_numpy() for name in ("zone", "stretch", "is_car", "at"))
+    cuts = np.flatnonzero((zone[1:] != zone[:-1]) | (stretch[1:] != stretch[:-1])) + 1
+    for first, last in pairwise([0, *cuts.tolist(), len(at)]):
+        bookings = int(np.searchsorted(is_car[first:last], True))
+        wanted, cars = at[first : first + bookings], at[first + bookings : last]
+        yield first, bookings, cars, np.searchsorted(cars, wanted - patience, "left"), np.searchsorted(cars, wanted, "right")
 
 
-def served_bookings(rides: DataFrame, trips: DataFrame, patience_minutes: int = 15, stretch_minutes: int = 10080) -> DataFrame:
+def served_bookings(rides: DataFrame, trips: DataFrame, patience_minutes: int = 15, stretch_minutes: int = 10080, task_rows: int = 200_000) -> DataFrame:
     """When the car of every booking came free: in its zone, at most ``patience_minutes`` before, and for no other booking.
 
     Bookings are served in order of time, then id; each takes the car that has waited
     longest. No other choice serves more bookings. Records that were delivered more than once are
     one car. A stretch of bookings is worked on by itself, first to see what it does to the
     row of waiting cars and then, once the stretches before it are known, to deal cars out.
+    A task takes as many stretches as make about ``task_rows`` cars and bookings.
     """
     patience, length = patience_minutes * MINUTE, stretch_minutes * MINUTE
     cars = dedupe_trips(trips.where(_can_meet("DOLocationID", DROPOFF)))
@@ -86,12 +98,18 @@ def served_bookings(rides: DataFrame, trips: DataFrame, patience_minutes: int =
     wanted = wanted.select("zone", number.alias("stretch"), "at", "ride_id", F.lit(False).alias("is_car"))
     events = materialize(free.union(wanted), "cars_and_bookings")
 
-    def effect(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        bookings, _, gone, come = _cars_for(group, patience)
-        low, high = -1, 1 << 62
-        for g, c in zip(gone.tolist(), come.tolist()):
-            low, high = min(max(low, g) + 1, c), min(max(high, g) + 1, c)
-        return pd.DataFrame([(*key, len(bookings), low, high)], columns=["zone", "stretch", "n", "low", "high"])
+    tasks = events.count() // task_rows + 1
+    order = [(name, "ascending") for name in ("zone", "stretch", "is_car", "at", "ride_id")]
+
+    def effect(table: pa.Table) -> pa.Table:
+        table, found = table.sort_by(order), []
+        for first, n, _, gone, come in _stretches(table, patience):
+            low, high = -1, 1 << 62
+            for g, c in zip(gone.tolist(), come.tolist()):
+                low, high = min(max(low, g) + 1, c), min(max(high, g) + 1, c)
+            found.append((first, n, low, high))
+        first, n, low, high = np.array(found, np.int64).T
+        return pa.table({"zone": table["zone"].take(first), "stretch": table["stretch"].take(first), "n": n, "low": low, "high": high})
 
     def starts(stretches: pd.DataFrame) -> pd.DataFrame:
         stretches = stretches.sort_values("stretch")
@@ -102,25 +120,27 @@ def served_bookings(rides: DataFrame, trips: DataFrame, patience_minutes: int =
                 following = min(max(following - before + n, low), high) + before
         return stretches[["zone", "stretch"]].assign(following=found)
 
-    def deal(key: tuple, group: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        bookings, cars, gone, come = _cars_for(group, patience)
-        following, taken = int(known["following"].iloc[0]), []
-        for g, c in zip(gone.tolist(), come.tolist()):
-            following = max(following, g)
-            taken.append(following if following < c else -1)
-            following += following < c
-        taken = np.array(taken, int)
-        at = pd.Series(pd.NA, bookings.index, "Int64")
-        at[taken >= 0] = cars[taken[taken >= 0]]
-        return pd.DataFrame({"ride_id": bookings["ride_id"], "at": at})
-
-    effects = events.groupBy("zone", "stretch").applyInPandas(effect, "zone int, stretch long, n long, low long, high long")
+    def deal(table: pa.Table) -> pa.Table:
+        table = table.sort_by(order)
+        at, following_at = np.full(len(table), -1, np.int64), table["following"].to_numpy()
+        for first, n, cars, gone, come in _stretches(table, patience):
+            following = int(following_at[first])
+            for i, g, c in zip(range(first, first + n), gone.tolist(), come.tolist()):
+                following = max(following, g)
+                if following < c:
+                    at[i] = cars[following]
+                    following += 1
+        dealt = pa.table({"ride_id": table["ride_id"], "at": pa.array(at, mask=at < 0)})
+        return dealt.filter(pc.invert(table["is_car"]))
+
+    task = F.pmod(F.xxhash64("zone", "stretch"), F.lit(tasks)).alias("task")
+    effects = events.groupBy(task).applyInArrow(effect, "zone int, stretch long, n long, low long, high long")
     # Cars are numbered within a stretch from the oldest that can still be there; `before` turns that into numbers of the zone.
     own = events.where("is_car").groupBy("zone", "stretch").agg(F.count_if(number == F.col("stretch")).alias("cars"), F.count_if(number != F.col("stretch")).alias("carried"))
     older = Window.partitionBy("zone").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     numbered = effects.join(own, ["zone", "stretch"], "left").withColumn("before", F.coalesce(F.sum("cars").over(older), F.lit(0)) - F.coalesce("carried", F.lit(0)))
     known = numbered.groupBy("zone").applyInPandas(starts, "zone int, stretch long, following long")
-    dealt = events.groupBy("zone", "stretch").cogroup(known.groupBy("zone", "stretch")).applyInPandas(deal, "ride_id long, at long")
+    dealt = events.join(known, ["zone", "stretch"]).groupBy(task).applyInArrow(deal, "ride_id long, at long")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     times = dealt.select("ride_id", (epoch + F.make_dt_interval(secs=(F.col("at") / 1_000_000).cast("decimal(18,6)"))).alias("car_free_at"))
     others = rides.where(~_can_meet("pickup_zone_id", "booked_at")).select("ride_id", F.lit(None).cast("timestamp_ntz").alias("car_free_at"))
