@@ -13,6 +13,9 @@ in the same document, stays.
 Lines are compared without blanks at their ends, windows word by word. Lines without
 words never count and stay. A null text stays null. Rows with equal ids are ordered by
 their place in the input. Everything runs as Spark expressions.
+
+Texts are shuffled once: the search for windows and the cut both read them from the
+same shuffle, which therefore holds the same columns for both.
 """
 
 from __future__ import annotations
@@ -23,11 +26,13 @@ from pyspark.sql import functions as F
 from taxilens.llm.rows import ROW, picked, settled, whole
 
 WORD = r"\S+"
+#: White space that can stand at the ends of a line.
+BLANKS = " \t\r\f\x0b"
 
 
 def shared_lines(docs: DataFrame) -> DataFrame:
     """Lines with words that occur more than once: row key, number, and the words from ``start`` to ``end`` that they are."""
-    described = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line"), F.xxhash64(F.trim(line)).alias("hash"), F.regexp_count(line, F.lit(WORD)).cast("long").alias("words")))
+    described = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line"), F.xxhash64(F.trim(line, F.lit(BLANKS))).alias("hash"), F.regexp_count(line, F.lit(WORD)).cast("long").alias("words")))
     lines = docs.select(ROW, F.explode(F.filter(described, lambda line: line["words"] > 0)).alias("l")).select(ROW, "l.*")
     before = Window.partitionBy(ROW).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     lines = lines.withColumn("end", F.sum("words").over(before))
@@ -63,9 +68,9 @@ def windows_around(docs: DataFrame, lines: DataFrame, min_words: int) -> DataFra
 def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """For each row of ``docs`` (``id``, ``text``, row key) that repeats earlier lines: the numbers of those lines."""
     lines = settled(shared_lines(docs))
-    windows = settled(windows_around(docs, lines, min_words))
+    windows = windows_around(docs, lines, min_words)
     place = F.struct("id", ROW, "start")
-    earliest = windows.groupBy("digest").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).where("earliest < latest").drop("latest")
+    earliest = windows.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = windows.join(earliest, "digest").where(place > F.col("earliest"))
     none = F.lit(None).cast("long")
     events = later.select(ROW, "start", F.lit(-1).alias("line"), none.alias("end"), F.col("end").alias("reach")).union(lines.select(ROW, "start", "line", "end", none))
@@ -76,18 +81,18 @@ def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 50) -> DataFrame:
     """``docs`` without the lines of repeated passages, and the columns ``n_lines`` and ``n_removed`` added."""
-    repeated = repeated_lines(picked(docs, id=id_column, text=text_column), min_words)
-    rows = whole(docs)
-    text = F.col(f"__c{docs.columns.index(text_column)}")
-    lines = F.split(text, "\n")
+    texts = picked(docs, id=id_column, text=text_column)
+    repeated = repeated_lines(texts, min_words)
+    lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "repeated")
-    cut = rows.join(repeated, ROW, "left").select(
-        *rows.columns,
-        F.when(F.col("repeated").isNull(), text).otherwise(F.array_join(F.transform(kept, lambda i: lines[i]), "\n")).alias("__text"),
+    cut = texts.join(repeated, ROW, "left").select(
+        ROW,
+        "id",
+        F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: lines[i]), "\n")).alias("text"),
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("__lines"),
         F.coalesce(F.size("repeated"), F.lit(0)).cast("long").alias("__removed"),
     )
-    counted = [F.col("__lines").alias("__n0"), F.col("__removed").alias("__n1")]
-    like = docs.columns
-    out = cut.select(*(F.col("__text" if i == like.index(text_column) else f"__c{i}").alias(f"__c{i}") for i in range(len(like))), *counted)
-    return out.toDF(*like, "n_lines", "n_removed")
+    moved = {docs.columns.index(id_column): "id", docs.columns.index(text_column): "text"}
+    others = whole(docs).drop(*(f"__c{i}" for i in moved))
+    columns = [F.col(moved.get(i, f"__c{i}")).alias(f"__c{i}") for i in range(len(docs.columns))]
+    return cut.join(others, ROW).select(*columns, "__lines", "__removed").toDF(*docs.columns, "n_lines", "n_removed")

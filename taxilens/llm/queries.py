@@ -38,7 +38,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of lines, of 50 words or more, that an earlier one has too."""
-    return line_runs.drop_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+    docs = picked(_table(spark, folder, "documents"), doc_id="doc_id", text="text").drop(ROW)
+    return line_runs.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
 
 
 def source_mix_shares(spark: SparkSession, folder: str) -> DataFrame:

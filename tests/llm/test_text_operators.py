@@ -79,6 +79,46 @@ def test_lines_go_when_their_passage_begins_and_ends_inside_other_lines(spark):
     assert all(got[i]["text"] == texts[i] for i in (0, 1, 2, 4))
 
 
+def test_repeated_lines_equal_a_search_over_all_pairs_of_equal_lines(spark):
+    pick = random.Random(41)
+    pool = [prose(n, 100 + n) for n in (4, 9, 13, 17, 22, 26, 30, 60)] * 2
+    texts = []
+    for i in range(60):
+        lines = []
+        for part in range(pick.randint(1, 3)):
+            first = pick.randrange(8)
+            run = [line + pick.choice(["", " ", "\t", "\r"]) for line in pool[first : first + pick.randint(1, 6)]]
+            # Made-up words at the ends: there a line is equal in part only.
+            run[0] = f"new{i}a{part} " + " ".join(run[0].split()[pick.randint(1, 3) :]) if pick.random() < 0.6 else run[0]
+            run[-1] = " ".join(run[-1].split()[: -pick.randint(1, 3)]) + f" new{i}b{part}" if pick.random() < 0.6 else run[-1]
+            lines += [*run, "", f"new{i}c{part}"]
+        texts.append("\n".join(lines))
+    words, places = [t.split() for t in texts], {}
+    for i, text in enumerate(texts):
+        start = 0
+        for number, line in enumerate(text.split("\n")):
+            if line.split():
+                places.setdefault(line.strip(), []).append((i, start, number))
+                start += len(line.split())
+
+    def common(a, at, b, bt, step):
+        n = 0
+        while 0 <= at + n * step < len(a) and 0 <= bt + n * step < len(b) and a[at + n * step] == b[bt + n * step]:
+            n += 1
+        return n
+
+    gone = {i: set() for i in range(len(texts))}
+    for same in places.values():
+        for k, (i, at, number) in enumerate(same):
+            if any(common(words[i], at, words[j], bt, 1) + common(words[i], at - 1, words[j], bt - 1, -1) >= 50 for j, bt, _ in same[:k]):
+                gone[i].add(number)
+    want = {i: "\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone[i]) for i, text in enumerate(texts)}
+    rows = documents(spark, texts).withColumn("n_removed", F.lit("other"))
+    got = {r[0]: (r[1], r[-1]) for r in line_runs.drop_repeated_lines(rows).collect()}
+    assert got == {i: (want[i], len(gone[i])) for i in want}
+    assert 40 < sum(map(len, gone.values())) < sum(map(len, places.values())) - 40
+
+
 def test_near_copies_form_groups_and_others_do_not(spark):
     a, b = prose(300, 9).split(), prose(300, 10)
     changed = [*a[:150], "new", *a[151:]]
