@@ -2,8 +2,9 @@
 
 Documents longer than the longest sequence are cut into pieces of that length.
 Pieces go, longest first, into the open sequence that they fill best. When none has
-room, a new one is opened at the length that costs least for what can still go into
-it, and in the end every sequence shrinks to the shortest permitted length that
+room, a new one is opened. Its length is the one that costs least per token when it is
+filled with the longest pieces still to be placed, so lengths are chosen to suit the
+pieces that are left. In the end every sequence shrinks to the shortest permitted length that
 holds its contents. No piece is lost or cut again.
 
 Pieces are dealt at random into groups of about ``group_pieces``, each packed by one
@@ -13,6 +14,7 @@ task, so a task's memory is bounded however large the corpus is.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -24,6 +26,21 @@ from taxilens.llm.rows import ROW, picked, settled
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 
 
+def _cost(length: int, need: int, waiting: Counter, sizes: int, lengths: Sequence[int], overhead: int) -> float:
+    """Cost per token of a sequence with a piece of ``need`` and then the longest waiting pieces that fit.
+
+    ``sizes`` has a bit for each size of a waiting piece.
+    """
+    room = length - need
+    fitting = sizes & ((2 << room) - 1)
+    while fitting:
+        size = fitting.bit_length() - 1
+        room -= size * min(waiting[size], room // size)
+        fitting &= (1 << min(size, room + 1)) - 1
+    filled = length - room
+    return (lengths[bisect_left(lengths, filled)] + overhead) / filled
+
+
 def best_fit(pieces: Sequence[int], lengths: Sequence[int], overhead: int = 32) -> tuple[list[int], list[int], list[int]]:
     """For each piece its sequence and its offset there; and the length of each sequence.
 
@@ -31,10 +48,14 @@ def best_fit(pieces: Sequence[int], lengths: Sequence[int], overhead: int = 32)
     last of ``lengths``, which ascend.
     """
     order = sorted(range(len(pieces)), key=lambda i: -pieces[i])
-    left, rooms, with_room = sum(pieces), {}, 0
+    waiting, rooms, with_room = Counter(pieces), {}, 0
+    sizes = sum(1 << size for size in waiting)
     where, offset, used, opened = [0] * len(pieces), [0] * len(pieces), [], []
     for i in order:
         need = pieces[i]
+        waiting[need] -= 1
+        if not waiting[need]:
+            sizes ^= 1 << need
         fitting = with_room >> need << need
         if fitting:
             room = (fitting & -fitting).bit_length() - 1
@@ -44,10 +65,9 @@ def best_fit(pieces: Sequence[int], lengths: Sequence[int], overhead: int = 32)
         else:
             k = len(used)
             used.append(0)
-            opened.append(min(lengths[bisect_left(lengths, need) :], key=lambda size: (size + overhead) / min(size, left)))
+            opened.append(min(lengths[bisect_left(lengths, need) :], key=lambda length: _cost(length, need, waiting, sizes, lengths, overhead)))
         where[i], offset[i] = k, used[k]
         used[k] += need
-        left -= need
         room = opened[k] - used[k]
         if room:
             rooms.setdefault(room, []).append(k)

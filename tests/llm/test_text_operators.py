@@ -277,3 +277,13 @@ def test_quality_of_ids_that_are_all_multiples_and_of_no_documents(spark):
     assert sum((r["score"] > 0.5) == r["label"] for r in scored) > 0.95 * len(scored)
     none = rows.where("id < 0")
     assert none.select(quality.co_train(none.drop("label"), none.select("id", "label")).score(F.col("text"), F.col("lang"), F.col("source"))).count() == 0
+
+
+@pytest.mark.parametrize("pieces, lengths, most", [([3000] * 40, (3000, 8192), 120_000), ([3000] * 10 + [2192] * 10, (3000, 8192), 81_920), ([700] * 11, (512, 1024, 8192), 8192), ([], (512,), 0)])
+def test_sequence_lengths_suit_the_pieces(pieces, lengths, most):
+    where, offset, capacity = packing.best_fit(pieces, lengths)
+    assert sum(capacity) <= most
+    for k, length in enumerate(capacity):
+        inside = sorted((offset[i], pieces[i]) for i in range(len(pieces)) if where[i] == k)
+        assert [at for at, _ in inside] == [sum(n for _, n in inside[:j]) for j in range(len(inside))]
+        assert length in lengths and sum(n for _, n in inside) <= length
