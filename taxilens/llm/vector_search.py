@@ -21,6 +21,8 @@ from taxilens.llm.rows import ROW, settled
 
 LEAF = 128
 HITS = "query long, query_id long, id long, score long"
+#: Stands for a null id inside the search, so that all other ids stay whole numbers.
+NO_ID = (1 << 63) - 1
 
 
 def usable(vector: Column) -> Column:
@@ -85,9 +87,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_size: int =
     ``vectors`` has ``id``, ``vector`` (array of whole numbers) and the row key; the
     rows for which ``is_query`` holds are the queries, and are searched for too, but
     never by themselves. Only vectors of the same length are compared. Returns
-    ``query_id``, ``rank``, ``id`` and ``score``; equal scores rank by id.
+    ``query_id``, ``rank``, ``id`` and ``score``; equal scores rank by id, null ids last.
     """
-    vectors = settled(vectors.select(ROW, "id", "vector", F.size("vector").alias("length"), is_query.alias("asks")).where("length > 0"))
+    vectors = settled(vectors.select(ROW, F.coalesce("id", F.lit(NO_ID)).alias("id"), "vector", F.size("vector").alias("length"), is_query.alias("asks")).where("length > 0"))
     size, asking = vectors.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = size // shard_size + 1, asking // block_size + 1
     dealt = vectors.withColumn("shard", F.pmod(F.xxhash64(ROW), F.lit(shards)))
@@ -111,4 +113,4 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, shard_size: int =
         bounded = queries.join(kth, F.col(ROW) == F.col("query"), "left").drop("query").withColumn("least", F.coalesce("kth", F.lit(float("-inf")))).drop("kth")
         hits = hits.union(searched(bounded, 1, shards - 1))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
-    return hits.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k).select(F.nullif("query_id", F.lit(NO_ID)).alias("query_id"), "rank", F.nullif("id", F.lit(NO_ID)).alias("id"), "score")

@@ -31,6 +31,13 @@ def test_search_finds_the_best_with_ties_by_id(spark):
     assert got == want
 
 
+def test_search_keeps_large_ids_whole_beside_null_ones(spark):
+    ids = [None, *(2**60 + i for i in range(6))]
+    df = spark.createDataFrame([(i, [1, 2]) for i in ids], "id long, vector array<long>")
+    found = vector_search.nearest(picked(df, id="id", vector="vector"), F.lit(True), 10).collect()
+    assert all([r["id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] == [i for i in [*ids[1:], None] if i != q] for q in ids)
+
+
 def test_groups_link_exactly_the_close_pairs(spark):
     points = vectors()
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(1000 + i, v) for i, v in enumerate(ODD)]
