@@ -15,12 +15,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilens.functions import in_month, months_between
-from taxilens.plans import analytics, dispatch, fleet, highlights, insights, models, moves, network, quality, refresh, report, restatement, rollup, shifts, sketches
+from taxilens.plans import analytics, dashboard, dispatch, fleet, highlights, insights, models, moves, network, quality, refresh, report, restatement, rollup, shifts, sketches
 from taxilens.sources import csv_lines
-from taxilens.sources.tables import TRIP_SCHEMA, csv_lines_in, rides_in, table_path, trips_in, zones_in
+from taxilens.sources.tables import RIDE_SCHEMA, TRIP_SCHEMA, csv_lines_in, rides_in, table_path, trips_in, zones_in
 from taxilens.streaming import aggregates as stream_aggregates
 from taxilens.streaming import dedupe as stream_dedupe
 from taxilens.streaming import ingest as stream_ingest
+from taxilens.streaming import quiet as stream_quiet
+from taxilens.streaming import supply as stream_supply
 from taxilens.streaming.common import as_file_pattern, file_stream
 from taxilens.sources.warehouse import create_month_table, month_partition, replace_month
 from taxilens.sources.zone_lookup import CatalogTable, as_trip_lookup, publish_zone_lookup as publish_lookup, read_published_lookup
@@ -469,6 +471,22 @@ def streaming_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_dedupe.read_deduped(spark, f"{root}/out")
 
 
+def streaming_quiet_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell of 30 minutes or more without a pickup in a zone, from the trip stream."""
+    root = new_location(spark, "stream_quiet")
+    stream_quiet.stream_quiet_zones(_trip_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint")
+    return stream_quiet.read_quiet_zones(spark, f"{root}/table")
+
+
+def streaming_booking_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every booking, how many cars had just come free in its zone, from the streams of bookings and trips."""
+    root = new_location(spark, "stream_supply")
+    rides = file_stream(spark, as_file_pattern(table_path(data_dir, "app_rides")), RIDE_SCHEMA)
+    stream_supply.stream_bookings(rides, f"{root}/bookings", f"{root}/checkpoint-bookings")
+    stream_supply.stream_free_cars(_trip_stream(spark, data_dir), f"{root}/cars", f"{root}/checkpoint-cars")
+    return stream_supply.read_booking_supply(spark, f"{root}/bookings", f"{root}/cars")
+
+
 def streaming_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV lines ingested as a stream into the trip and quarantine tables; the trip table read back."""
     root = new_location(spark, "stream_csv_ingest")
@@ -501,6 +519,17 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+# --- dashboard -------------------------------------------------------------------
+
+def dashboard_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary table behind the dashboard, after every delivered file was applied to it in turn."""
+    trips = trips_in(spark, data_dir)
+    path = new_location(spark, "dashboard")
+    for (source_file,) in trips.select("source_file").distinct().orderBy("source_file").collect():
+        dashboard.apply_file(trips, source_file, path)
+    return dashboard.read_dashboard_store(spark, path)
+
+
 # --- report highlights -----------------------------------------------------------
 
 def airport_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ UNKNOWN_ZONES = (264, 265)
 MINUTE = 60_000_000
 
 
-def _can_meet(zone: str, at: str) -> Column:
+def can_meet(zone: str, at: str) -> Column:
+    """Whether a car or booking has a time and a known zone."""
     return F.coalesce(~F.col(zone).isin(*UNKNOWN_ZONES) & F.col(at).isNotNull(), F.lit(False))
 
 
@@ -41,7 +42,7 @@ def nearest_free_car(rides: DataFrame, trips: DataFrame, stretch_minutes: int =
     length = stretch_minutes * MINUTE
 
     def events(df, zone, at, ride, free):
-        placed = df.where(_can_meet(zone, at)).select(F.col(zone).alias("zone"), F.col(at).alias("at"), ride.alias("ride_id"), free.alias("free_at"))
+        placed = df.where(can_meet(zone, at)).select(F.col(zone).alias("zone"), F.col(at).alias("at"), ride.alias("ride_id"), free.alias("free_at"))
         return placed.withColumn("stretch", F.floor(wall_micros("at") / length))
 
     nothing = F.lit(None).cast("timestamp_ntz")
@@ -54,10 +55,28 @@ def nearest_free_car(rides: DataFrame, trips: DataFrame, stretch_minutes: int =
     earlier = Window.partitionBy("zone").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     before = both.groupBy("zone", "stretch").agg(F.max("free_at").alias("latest")).select("zone", "stretch", F.max("latest").over(earlier).alias("before"))
     met = inside.join(before, ["zone", "stretch"]).select("ride_id", F.coalesce("last", "before").alias("last_free_at"), "at")
-    others = rides.where(~_can_meet("pickup_zone_id", "booked_at")).select("ride_id", nothing.alias("last_free_at"), F.col("booked_at").alias("at"))
+    others = rides.where(~can_meet("pickup_zone_id", "booked_at")).select("ride_id", nothing.alias("last_free_at"), F.col("booked_at").alias("at"))
     return met.union(others).select("ride_id", "last_free_at", ((wall_micros("at") - wall_micros("last_free_at")) / MINUTE).alias("minutes_since"))
 
 
+def free_cars(bookings: DataFrame, cars: DataFrame, patience_minutes: int = 15, stretch_minutes: int = 60) -> DataFrame:
+    """For every booking, how many cars came free in its zone up to ``patience_minutes`` before it, both ends included.
+
+    ``bookings`` has ``ride_id``, ``pickup_zone_id`` and ``booked_at``, none of the last two NULL;
+    ``cars`` counts ``cars`` per ``zone`` and instant ``at``, in one row or several. A car that
+    stays in reach into the next stretch is counted there too.
+    """
+    length, reach = stretch_minutes * MINUTE, patience_minutes * MINUTE
+    timed = cars.groupBy("zone", "at").agg(F.sum("cars").alias("cars")).select("zone", wall_micros("at").alias("micros"), "cars")
+    first, last = F.floor(F.col("micros") / length), F.floor((F.col("micros") + reach) / length)
+    come = timed.select("zone", F.explode(F.sequence(first, last)).alias("stretch"), "micros", "cars", F.lit(None).cast("struct<ride_id bigint, booked_at timestamp_ntz>").alias("booking"))
+    asked = bookings.select(F.col("pickup_zone_id").alias("zone"), wall_micros("booked_at").alias("micros"), F.struct("ride_id", "booked_at").alias("booking"))
+    asked = asked.select("zone", F.floor(F.col("micros") / length).alias("stretch"), "micros", F.lit(0).cast("bigint").alias("cars"), "booking")
+    within = Window.partitionBy("zone", "stretch").orderBy("micros").rangeBetween(-reach, 0)
+    counted = come.union(asked).withColumn("free_cars", F.sum("cars").over(within)).where(F.col("booking").isNotNull())
+    return counted.select("booking.ride_id", F.col("zone").alias("pickup_zone_id"), "booking.booked_at", "free_cars")
+
+
 # Bookings of a zone take cars in order, each the first to come free of those still there. So
 # the cars taken have rising numbers, and all that a booking needs to know of the past is the
 # number of the next car. With `gone` cars too old for a booking and `come` cars free by then,
@@ -89,12 +108,12 @@ def served_bookings(rides: DataFrame, trips: DataFrame, patience_minutes: int =
     A task takes as many stretches as make about ``task_rows`` cars and bookings.
     """
     patience, length = patience_minutes * MINUTE, stretch_minutes * MINUTE
-    cars = dedupe_trips(trips.where(_can_meet("DOLocationID", DROPOFF)))
+    cars = dedupe_trips(trips.where(can_meet("DOLocationID", DROPOFF)))
     free = cars.select(F.col("DOLocationID").alias("zone"), wall_micros(DROPOFF).alias("at"))
     number = F.floor(F.col("at") / length)
     # A car can wait into the next stretch, and then stands in both.
     free = free.withColumn("stretch", F.explode(F.array_distinct(F.array(number, F.floor((F.col("at") + patience) / length))))).select("zone", "stretch", "at", F.lit(0).cast("long").alias("ride_id"), F.lit(True).alias("is_car"))
-    wanted = rides.where(_can_meet("pickup_zone_id", "booked_at")).select(F.col("pickup_zone_id").alias("zone"), wall_micros("booked_at").alias("at"), "ride_id")
+    wanted = rides.where(can_meet("pickup_zone_id", "booked_at")).select(F.col("pickup_zone_id").alias("zone"), wall_micros("booked_at").alias("at"), "ride_id")
     wanted = wanted.select("zone", number.alias("stretch"), "at", "ride_id", F.lit(False).alias("is_car"))
     events = materialize(free.union(wanted), "cars_and_bookings")
 
@@ -143,5 +162,5 @@ def served_bookings(rides: DataFrame, trips: DataFrame, patience_minutes: int =
     dealt = events.join(known, ["zone", "stretch"]).groupBy(task).applyInArrow(deal, "ride_id long, at long")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     times = dealt.select("ride_id", (epoch + F.make_dt_interval(secs=(F.col("at") / 1_000_000).cast("decimal(18,6)"))).alias("car_free_at"))
-    others = rides.where(~_can_meet("pickup_zone_id", "booked_at")).select("ride_id", F.lit(None).cast("timestamp_ntz").alias("car_free_at"))
+    others = rides.where(~can_meet("pickup_zone_id", "booked_at")).select("ride_id", F.lit(None).cast("timestamp_ntz").alias("car_free_at"))
     return times.union(others)

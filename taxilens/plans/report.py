@@ -94,13 +94,13 @@ def report_results(trips: DataFrame, zones: DataFrame, month: str = DEFAULT_MONT
     }
 
 
-def month_cube(trips: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
-    """One pass over the month: counts and exact sums per (date, hour, payment type, pickup zone id).
+def trip_cube(trips: DataFrame) -> DataFrame:
+    """One pass over ``trips``: counts and exact sums per (date, hour, payment type, pickup zone id).
 
     Every report result is a roll-up of this table, whose size is bounded by
     days × hours × payment codes × zones, whatever the number of trips.
     """
-    return month_trips(trips, month).groupBy(
+    return trips.groupBy(
         F.to_date(PICKUP).alias("trip_date"),
         F.hour(PICKUP).cast("int").alias("hour"),
         "payment_type",
@@ -120,7 +120,11 @@ def monthly_report(trips: DataFrame, zones: DataFrame, month: str = DEFAULT_MONT
     (it is small: bounded by days × hours × payment codes × zones), so the
     trips are scanned and shuffled once for all five results.
     """
-    cube = month_cube(trips, month).persist(StorageLevel.MEMORY_AND_DISK)
+    return cube_report(trip_cube(month_trips(trips, month)).persist(StorageLevel.MEMORY_AND_DISK), zones)
+
+
+def cube_report(cube: DataFrame, zones: DataFrame) -> DataFrame:
+    """The long report table over all days of ``cube``, which has the columns of :func:`trip_cube`."""
     n = F.sum("n").cast("bigint")
     daily = cube.groupBy("trip_date").agg(n.alias("trip_count"))
     matched = with_pickup_zone(cube, zones, ("Zone",), how="inner")

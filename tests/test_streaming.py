@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +12,10 @@ from pyspark.sql import functions as F
 from taxilens.plans.rollup import od_rollup
 from taxilens.plans.quality import dedupe_trips
 from taxilens.sources import csv_lines
-from taxilens.sources.tables import TRIP_COLUMNS, TRIP_SCHEMA, trips_in
-from taxilens.streaming import aggregates, dedupe, ingest
+from taxilens.sources.tables import RIDE_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA, trips_in
+from taxilens.streaming import aggregates, dedupe, ingest, quiet, supply
 from taxilens.streaming.common import file_stream
+from tests.conftest import trip
 
 
 def _rows(df):
@@ -162,3 +165,53 @@ def test_csv_ingest_of_files_spread_over_batches_loses_and_repeats_nothing(spark
     assert got.count() == 5
     bad = spark.read.parquet(quarantine).select("file_name", "line_number").collect()
     assert sorted(map(tuple, bad)) == [(early, 4), (late, 2)]
+
+
+def _in_batches(spark, rows, schema, landing, run):
+    """Land made-up ``rows`` in five files, with a stop after the second."""
+    for i in range(5):
+        _land(spark.createDataFrame(rows[i::5], schema), landing, i)
+        if i in (1, 4):
+            run(file_stream(spark, landing, schema, 1))
+
+
+def test_quiet_zones_with_restart_and_late_rows(spark, scratch_dir):
+    draw = random.Random(5)
+    start = dt.datetime(2024, 1, 31, 12)
+    times = [start + dt.timedelta(minutes=10 * draw.randrange(200)) for _ in range(150)] + [dt.datetime(2070, 1, 1), None]
+    rows = [trip(1, at and str(at), draw.choice([1, 1, 2, 999, None]), 2, 1.0, 1, 1.0, 1.0) for at in times]
+    rows += rows[:20]
+    landing, table, cp = (os.path.join(scratch_dir, x) for x in ("landing", "table", "cp"))
+    _in_batches(spark, rows, TRIP_SCHEMA, landing, lambda stream: quiet.stream_quiet_zones(stream, table, cp))
+    want = []
+    for zone in (1, 2, 999):
+        at = sorted({r[1] for r in rows if r[7] == zone and r[1]})
+        want += [(zone, a, b) for a, b in zip(at, [*at[1:], None]) if b is None or b - a >= dt.timedelta(minutes=30)]
+    assert sorted(map(str, want)) == sorted(str(tuple(r)) for r in quiet.read_quiet_zones(spark, table).collect())
+
+
+@pytest.mark.parametrize("cars_first", [True, False])
+def test_booking_supply_whichever_stream_comes_first(spark, scratch_dir, cars_first):
+    draw = random.Random(6)
+
+    def at():
+        return None if draw.random() < 0.03 else dt.datetime(2024, 1, 1) + dt.timedelta(minutes=draw.randrange(300))
+
+    trips = [trip(i % 3, "2024-01-01 00:00:00", 5, draw.choice([1, 1, 2, 264]), 1.0, 1, 1.0, 1.0, dropoff=(t := at()) and str(t)) for i in range(300)]
+    # Some records arrive again in a later file.
+    trips += [(*t[:-1], "raw/2024-02.csv") for t in trips[:60]]
+    rides = [(i, at(), draw.choice([1, 1, 2, 3, 264, None]), None) for i in range(200)]
+    bookings, cars = (os.path.join(scratch_dir, x) for x in ("bookings", "cars"))
+    steps = [
+        lambda: _in_batches(spark, trips, TRIP_SCHEMA, cars + "-in", lambda stream: supply.stream_free_cars(stream, cars, cars + "-cp")),
+        lambda: _in_batches(spark, rides, RIDE_SCHEMA, bookings + "-in", lambda stream: supply.stream_bookings(stream, bookings, bookings + "-cp")),
+    ]
+    (steps if cars_first else steps[::-1])[0]()
+    if not cars_first:
+        assert {r["free_cars"] for r in supply.read_booking_supply(spark, bookings, cars).collect()} == {0}
+    steps[cars_first]()
+    free = [(t[8], t[2]) for t in {t[:-1] for t in trips} if t[2] and t[8] != 264]
+    wait = dt.timedelta(minutes=15)
+    want = {ride: sum(zone == z and when - wait <= t <= when for z, t in free) for ride, when, zone, _ in rides if when and zone}
+    got = supply.read_booking_supply(spark, bookings, cars).collect()
+    assert len(got) == len(want) and {r["ride_id"]: r["free_cars"] for r in got} == want and max(want.values()) > 5
