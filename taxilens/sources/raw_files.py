@@ -38,28 +38,31 @@ def relative_name(file_uri: Column, root: str) -> Column:
     return F.regexp_extract(file_uri, escaped + "/(.*)$", 1)
 
 
-def read_lines(spark: SparkSession, root: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Every line of every file below ``root`` as ``line_id, file_name, line_number, line``."""
-    raw = spark.read.option("recursiveFileLookup", True).text(root).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("rid"),
+def split_lines(files: DataFrame, root: str) -> DataFrame:
+    """Lines of text files below ``root``, read in a batch or as a stream, with their file and where their split begins."""
+    return files.select(
+        relative_name(F.col("_metadata.file_path"), root).alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")
     )
+
+
+def numbered(lines: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """``split_lines`` output, just as it was read, with ``line_id`` and the line's number in its file."""
+    raw = lines.withColumn("rid", F.monotonically_increasing_id())
     # Rows of one split are read by one task in order and get consecutive ids.
-    splits = raw.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("n"), F.min("rid").alias("first_rid"))
+    splits = raw.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"), F.min("rid").alias("first_rid"))
     before = F.coalesce(
-        F.sum("n").over(Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        F.sum("n").over(Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
     )
-    offsets = splits.select("file_path", "block", "first_rid", before.alias("lines_before"))
+    offsets = splits.select("file_name", "block", "first_rid", before.alias("lines_before"))
     small = offsets.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    lines = raw.join(F.broadcast(offsets) if small else offsets, ["file_path", "block"])
-    return lines.select(
-        F.col("rid").alias("line_id"),
-        relative_name(F.col("file_path"), root).alias("file_name"),
-        (F.col("lines_before") + F.col("rid") - F.col("first_rid") + 1).cast("long").alias("line_number"),
-        "line",
-    )
+    placed = raw.join(F.broadcast(offsets) if small else offsets, ["file_name", "block"])
+    number = (F.col("lines_before") + F.col("rid") - F.col("first_rid") + 1).cast("long")
+    return placed.select(F.col("rid").alias("line_id"), "file_name", number.alias("line_number"), "line")
+
+
+def read_lines(spark: SparkSession, root: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Every line of every file below ``root`` as ``line_id, file_name, line_number, line``."""
+    return numbered(split_lines(spark.read.option("recursiveFileLookup", True).text(root), root), max_broadcast_rows)
 
 
 def scan_trip_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Ingesting raw trip CSV files as they land.
 
-The source yields lines (``file_name, line_number, line``): either from raw CSV files
-in a landing folder, read whole with the text source and split into numbered lines, or
-from a table of lines, where a file may be spread over several micro-batches. Lines are
+The source yields lines: either of raw CSV files in a landing folder, which Spark splits
+like any large text and each micro-batch numbers, or of a table of numbered lines
+(``file_name, line_number, line``), where a file may be spread over several micro-batches. Lines are
 parsed with the same rules as the batch parser (header binding by name, malformed values
 NULL); typed rows are appended to the trip table and malformed lines to the quarantine
 table.
 
 Every line is first kept as it landed. That tells which lines are new, supplies the
 header to lines that come in a later batch, and holds lines that come before theirs
-until it arrives.
+until it arrives. A micro-batch looks only at earlier lines whose file names lie in the range
+of its own; the statistics in the Parquet files let Spark skip the others.
 
 Exactly once: the source's offsets live in the checkpoint, all tables are written as
 partition ``batch_id=<id>`` (a re-run batch replaces its own output), and a line that
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from taxilens.sources.csv_lines import PARSED_COLUMNS, classify_lines
-from taxilens.sources.raw_files import relative_name
+from taxilens.sources.raw_files import numbered, split_lines
 from taxilens.sources.warehouse import dataset_exists
 from taxilens.streaming.common import read_batches, run_to_completion, write_batch_partition
 from taxilens.workspace import materialize
@@ -37,30 +38,32 @@ LINE_SCHEMA = StructType(
 def landing_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of the raw CSV files landing under ``landing_dir``; ``file_name`` is the path below it.
 
-    Each file is read whole (one row per file) and split into lines, so line
-    numbers are exact and a file is never split across micro-batches.
+    A file is never spread over micro-batches, but over tasks if it is large.
     """
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing_dir).select(F.input_file_name().alias("path"), "value")
-    name = relative_name(F.col("path"), landing_dir)
-    text = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    exploded = files.select(name.alias("file_name"), F.posexplode(F.split(text, r"\r?\n", -1)).alias("pos", "line"))
-    return exploded.select(
-        F.lit(None).cast("long").alias("line_id"), "file_name", (F.col("pos") + 1).cast("long").alias("line_number"), "line"
-    )
+    return split_lines(reader.load(landing_dir), landing_dir)
+
+
+def earlier_lines(batch: DataFrame, batch_id: int, landed_path: str) -> DataFrame:
+    """What landed before ``batch_id`` under file names from the first to the last of ``batch``."""
+    spark = batch.sparkSession
+    if not dataset_exists(spark, landed_path):
+        return spark.createDataFrame([], batch.schema)
+    first, last = batch.agg(F.min("file_name"), F.max("file_name")).first()
+    landed = spark.read.parquet(landed_path).where(F.col("batch_id") < batch_id)
+    return landed.where(F.col("file_name").between(first, last)).select(*batch.columns)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, trips_path: str, quarantine_path: str, landed_path: str) -> None:
     """Keep the lines of one micro-batch that are new, and parse those whose header is known by now."""
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates(LINE_KEY)
-    landed = spark.createDataFrame([], fresh.schema)
-    if dataset_exists(spark, landed_path):
-        landed = spark.read.parquet(landed_path).where(F.col("batch_id") < batch_id).select(*fresh.columns)
-        fresh = fresh.join(landed, LINE_KEY, "left_anti")
-    write_batch_partition(fresh, landed_path, batch_id)
+    if "line_number" not in batch.columns:
+        batch = numbered(batch)
+    landed = earlier_lines(batch, batch_id, landed_path)
+    fresh = batch.dropDuplicates(LINE_KEY).join(landed, LINE_KEY, "left_anti")
+    write_batch_partition(fresh.sortWithinPartitions("file_name"), landed_path, batch_id)
     fresh = spark.read.schema(batch.schema).parquet(f"{landed_path}/batch_id={batch_id}")
 
     header = F.col("line_number") == 1

@@ -167,6 +167,26 @@ def test_csv_ingest_of_files_spread_over_batches_loses_and_repeats_nothing(spark
     assert sorted(map(tuple, bad)) == [(early, 4), (late, 2)]
 
 
+def test_csv_ingest_numbers_split_files_and_skips_other_files(spark, scratch_dir):
+    landing, trips_path, quarantine, landed, cp = (os.path.join(scratch_dir, x) for x in ("landing", "trips", "quarantine", "landed", "cp"))
+    name, other = "raw/2024-01/part-00000.csv", "raw/2024-02/part-00000.csv"
+    lines = [HEADER] + [GOOD if i % 7 else "" for i in range(300)]
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        for file in (name, other):
+            _csv(landing, file, lines)
+            ingest.stream_csv_ingest(ingest.landing_lines(spark, landing), trips_path, quarantine, landed, cp)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    want = [(file, i + 1) for file in (name, other) for i, line in enumerate(lines) if i and line]
+    assert sorted((r["file_name"], r["line_number"]) for r in ingest.read_ingested(spark, trips_path).collect()) == want
+    batch = spark.createDataFrame([(0, other, 1, HEADER)], ingest.LINE_SCHEMA)
+    earlier = ingest.earlier_lines(batch, 2, landed)
+    assert {r["file_name"] for r in earlier.collect()} == {other}
+    assert "GreaterThanOrEqual(file_name" in earlier._jdf.queryExecution().toString()
+
+
 def _in_batches(spark, rows, schema, landing, run):
     """Land made-up ``rows`` in five files, with a stop after the second."""
     for i in range(5):
