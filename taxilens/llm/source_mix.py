@@ -60,6 +60,15 @@ def source_targets(sizes: list[int], plan: MixPlan) -> list[float]:
     return target.tolist()
 
 
+def shard_count(wanted: int, block: int, plan: MixPlan) -> int:
+    """How many shards ``wanted`` words make, each with as many blocks of ``block`` words as the plan's sizes give it.
+
+    Blocks of a large corpus are longer than planned, and shards grow with them: a shard of
+    few blocks could not hold all sources in their proportion.
+    """
+    return max(1, wanted // max(plan.shard_words, block * plan.shard_words // plan.block_words))
+
+
 def shard_quotas(blocks: np.ndarray, shards: int, random: np.random.Generator) -> np.ndarray:
     """Blocks of each source (columns) for each shard (rows), drawn by halving."""
     if shards == 1:
@@ -101,7 +110,7 @@ def mix(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", s
         ends = np.cumsum([block_sizes.get((k, b), 0) for b in range(blocks)])
         taken.append(full * blocks + (int(np.searchsorted(ends, rest)) + 1 if rest else 0))
     random = np.random.default_rng(plan.seed)
-    shards = max(1, round(sum(targets)) // plan.shard_words)
+    shards = shard_count(round(sum(targets)), words, plan)
     bounds = np.cumsum(shard_quotas(np.array(taken or [0]), shards, random), axis=0)
     blocks_of = [size // words + 1 for _, size in totals]
     table = [(k, b, start, full, rest, [int(np.searchsorted(bounds[:, k], p * blocks_of[k] + b, "right")) for p in range(full + (rest > 0))]) for k, b, start, full, rest in plans]

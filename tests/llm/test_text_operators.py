@@ -177,6 +177,15 @@ def test_targets_stop_at_three_times_the_source():
     assert source_mix.source_targets([100, 10, 1], source_mix.MixPlan()) == [78.0, 30.0, 3.0]
 
 
+def test_shards_keep_many_blocks_however_large_the_corpus_is():
+    plan = source_mix.MixPlan()
+    assert source_mix.shard_count(50_000_000, plan.block_words, plan) == 5
+    words = 16_000_000_000_000
+    block = words // source_mix.MAX_BLOCKS
+    assert words / source_mix.shard_count(words, block, plan) / block >= plan.shard_words // plan.block_words
+    assert source_mix.shard_count(0, plan.block_words, plan) == 1
+
+
 def test_shard_quotas_add_up():
     blocks = np.array([7, 0, 90])
     quotas = source_mix.shard_quotas(blocks, 9, np.random.default_rng(1))
