@@ -16,7 +16,7 @@ from taxilens.functions.calendar import (
     parse_month,
     pickup_month_key,
 )
-from taxilens.functions.money import as_money, exact_mean, exact_sum, exact_sum_or_zero
+from taxilens.functions.money import as_money, exact_mean, exact_sum
 
 __all__ = [
     "DAY_NAMES",
@@ -26,7 +26,6 @@ __all__ = [
     "day_type",
     "exact_mean",
     "exact_sum",
-    "exact_sum_or_zero",
     "file_month",
     "in_date_range",
     "in_month",

@@ -29,11 +29,6 @@ def exact_sum(c: Column | str) -> Column:
     return F.sum(as_money(c)).cast("double")
 
 
-def exact_sum_or_zero(c: Column | str) -> Column:
-    """Like :func:`exact_sum` but 0 for a group with no values."""
-    return F.coalesce(F.sum(as_money(c)), F.lit(0).cast(MONEY)).cast("double")
-
-
 def exact_mean(c: Column | str) -> Column:
     """Mean of non-NULL values, from an exact sum; NULL when there are none."""
     return (F.sum(as_money(c)).cast("double") / F.count(_c(c))).cast("double")

@@ -83,17 +83,6 @@ def _long(df: DataFrame, report: str, measure: str) -> DataFrame:
     )
 
 
-def report_results(trips: DataFrame, zones: DataFrame, month: str = DEFAULT_MONTH) -> dict[str, DataFrame]:
-    """The five report results for ``month``, by name."""
-    return {
-        "daily_trips": daily_trips(trips, month),
-        "busiest_pickup_zones": busiest_pickup_zones(trips, zones, month),
-        "daily_revenue": daily_revenue(trips, month),
-        "avg_fare_by_payment": avg_fare_by_payment(trips, month),
-        "hourly_trips": hourly_trips(trips, month),
-    }
-
-
 def trip_cube(trips: DataFrame) -> DataFrame:
     """One pass over ``trips``: counts and exact sums per (date, hour, payment type, pickup zone id).
 

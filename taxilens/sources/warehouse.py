@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilens.functions import in_month, parse_month
+from taxilens.functions import parse_month
 
 
 def _quote(name: str) -> str:
@@ -61,11 +61,6 @@ def month_partition(spark: SparkSession, name: str, month: str) -> DataFrame:
     return spark.table(name).where((F.col("year") == y) & (F.col("month") == m))
 
 
-def rows_in_month(rows: DataFrame, ts_col: str, month: str) -> DataFrame:
-    """The rows whose ``ts_col`` lies in ``month``; NULL timestamps are excluded."""
-    return rows.where(in_month(ts_col, month))
-
-
 def dataset_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a Parquet dataset with at least one file."""
     try:
