@@ -38,6 +38,17 @@ def test_search_keeps_large_ids_whole_beside_null_ones(spark):
     assert all([r["id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] == [i for i in [*ids[1:], None] if i != q] for q in ids)
 
 
+def test_search_is_exact_for_large_numbers_and_any_length(spark):
+    pick = np.random.default_rng(4)
+    points = [[2**28 + int(x) for x in pick.integers(0, 9, pick.choice([0, 3, 8, 8, 8, 12]))] for _ in range(300)]
+    df = spark.createDataFrame(list(enumerate(points)), "id long, vector array<long>")
+    found = vector_search.nearest(picked(df, id="id", vector="vector"), F.col("id") % 20 == 0, 7, shard_size=90, block_size=10)
+    got = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append((-r["score"], r["id"]))
+    assert got == {q: sorted((-sum(a * b for a, b in zip(points[q], p)), i) for i, p in enumerate(points) if i != q)[:7] for q in range(0, 300, 20)}
+
+
 def test_groups_link_exactly_the_close_pairs(spark):
     points = vectors()
     rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(1000 + i, v) for i, v in enumerate(ODD)]
