@@ -168,17 +168,31 @@ def unknown_zone_ids(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 # --- repeated records --------------------------------------------------------------
 
+#: Trip rows that one task compares with each other.
+TASK_ROWS = 500_000
+
+
+def copies_together(trips: DataFrame) -> DataFrame:
+    """The same rows with a hash of their record, ``record``, dealt so that copies meet in one task.
+
+    There are as many tasks as make about ``TASK_ROWS`` rows each, so what a task
+    holds does not grow with the table. Group by ``record`` and the columns.
+    """
+    tasks = max(trips.sparkSession.sparkContext.defaultParallelism, trips.count() // TASK_ROWS + 1)
+    return trips.withColumn("record", F.xxhash64(*TRIP_COLUMNS)).repartition(tasks, "record")
+
+
 def dedupe_trips(trips: DataFrame) -> DataFrame:
     """One row per distinct record, kept with its earliest delivering file and its number of copies."""
-    return trips.groupBy(*TRIP_COLUMNS).agg(
+    return copies_together(trips).groupBy("record", *TRIP_COLUMNS).agg(
         F.min("source_file").alias("source_file"), F.count(F.lit(1)).alias("copies")
     ).select(*TRIP_TABLE_COLUMNS, "copies")
 
 
 def repeated_trip_records(trips: DataFrame) -> DataFrame:
     """Per file: rows, distinct records, repeats within the file, and records already sent in an earlier file."""
-    per_file = trips.groupBy(*TRIP_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("n"))
-    first_file = F.min("source_file").over(Window.partitionBy(*TRIP_COLUMNS))
+    per_file = copies_together(trips).groupBy("record", *TRIP_COLUMNS, "source_file").agg(F.count(F.lit(1)).alias("n"))
+    first_file = F.min("source_file").over(Window.partitionBy("record", *TRIP_COLUMNS))
     tagged = per_file.select("source_file", "n", (F.col("source_file") > first_file).alias("resent"))
     out = tagged.groupBy("source_file").agg(
         F.sum("n").cast("bigint").alias("total_rows"),

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from taxilens.functions import in_month
 from taxilens.plans import analytics, insights, quality, report
 from taxilens.plans.rollup import od_rollup
-from taxilens.sources.tables import trips_in, zones_in
+from taxilens.sources.tables import TRIP_SCHEMA, trips_in, zones_in
+from tests.conftest import trip
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +59,18 @@ def test_dedupe_copies_add_up_and_dedupe_is_idempotent(tables):
     assert twice.count() == once.count() and _sum(twice, "copies") == once.count()
 
 
+def test_copies_meet_in_tasks_whose_number_grows_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 20)
+    rows = [trip(1, "2024-01-01 00:00:00", i % 200, 2, zero, 1, 10.0, 12.0, source=f"raw/2024-0{f}.csv") for i in range(400) for f, zero in ((1, 0.0), (2, -0.0))]
+    trips = spark.createDataFrame(rows, TRIP_SCHEMA)
+    once = quality.dedupe_trips(trips)
+    assert once.rdd.getNumPartitions() == 41
+    assert {(r["source_file"], r["copies"]) for r in once.collect()} == {("raw/2024-01.csv", 4)} and once.count() == 200
+    per_file = quality.repeated_trip_records(trips)
+    assert ", 41)" in per_file._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in per_file.collect()) == [("raw/2024-01.csv", 400, 200, 200, 0), ("raw/2024-02.csv", 400, 200, 200, 200)]
+
+
 def test_shares_add_up_to_one(tables):
     trips, _ = tables
     for r in analytics.payment_mix_by_zone(trips).groupBy("pu_location_id").agg(F.sum("share").alias("s")).collect():
