@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions import as_money
+from taxilens.plans.quality import copies_together
 from taxilens.plans.report import PICKUP
 from taxilens.plans.rollup import od_rollup
 from taxilens.sources.tables import TRIP_COLUMNS
@@ -28,13 +29,16 @@ def apply_file(delivered: DataFrame, trips_path: str, rollup_path: str) -> None:
     dated = delivered.where(F.col(PICKUP).isNotNull()).withColumns({"year": F.year(PICKUP), "month": F.month(PICKUP)})
     rows = dated.withColumn("published", F.lit(None).cast("string"))
     if dataset_exists(spark, trips_path):
-        current = spark.read.parquet(trips_path).join(dated.select(*MONTH).distinct(), MONTH, "left_semi")
+        # Months are few, and joined by a shuffle each would land whole in one task.
+        current = spark.read.parquet(trips_path).join(F.broadcast(dated.select(*MONTH).distinct()), MONTH, "left_semi")
         rows = rows.unionByName(current.withColumn("published", F.col("source_file")))
     merged = materialize(
-        rows.groupBy(*TRIP_COLUMNS, *MONTH).agg(F.min("source_file").alias("source_file"), F.min("published").alias("published")), "restated-months"
+        copies_together(rows).groupBy("record", *TRIP_COLUMNS, *MONTH)
+        .agg(F.min("source_file").alias("source_file"), F.min("published").alias("published")).drop("record"),
+        "restated-months",
     )
     changed = merged.where(F.col("published").isNull() | (F.col("source_file") < F.col("published"))).select(*MONTH).distinct()
-    restated = merged.join(changed, MONTH, "left_semi").drop("published")
+    restated = merged.join(F.broadcast(changed), MONTH, "left_semi").drop("published")
     replace_months(od_rollup(restated), rollup_path)
     replace_months(restated, trips_path)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import trip
 from taxilens import jobs
-from taxilens.plans import fleet, restatement, rollup
+from taxilens.plans import fleet, quality, restatement, rollup
 from taxilens.plans import sql as reference_sql
 from taxilens.sources.csv_lines import CSV_COLUMNS
 from taxilens.sources.tables import TRIP_SCHEMA
@@ -59,6 +59,15 @@ def test_a_file_restates_only_months_it_adds_to(spark, scratch_dir):
     assert _rows(rollup.read_od_rollup(spark, rollup_path).collect()) == _rows(rollup.od_rollup(published).collect())
 
 
+def test_restating_takes_more_tasks_for_more_rows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 20)
+    tasks, write = [], restatement.materialize
+    monkeypatch.setattr(restatement, "materialize", lambda df, label: tasks.append(df.rdd.getNumPartitions()) or write(df, label))
+    trips = spark.createDataFrame([trip(1, "2024-01-01 00:00:00", i, 2, 1.0, 1, 10.0, 12.0) for i in range(400)], TRIP_SCHEMA)
+    restatement.apply_file(trips, f"{scratch_dir}/trips", f"{scratch_dir}/rollup")
+    assert tasks == [21] and spark.read.parquet(f"{scratch_dir}/trips").count() == 400
+
+
 def test_fleet_counts_trips_over_month_bounds_and_touching_ends(spark):
     rides = [("2023-12-31 23:30:00", "2024-01-01 00:30:00"), ("2024-01-01 00:30:00", "2024-01-01 02:00:00"), ("2024-01-31 23:30:00", "2024-02-01 01:00:00"), ("2024-01-02 00:00:00", "2024-01-03 00:00:01")]
     trips = spark.createDataFrame([trip(1, b, 1, 2, 1.0, 1, 5.0, 6.0, dropoff=e) for b, e in rides], TRIP_SCHEMA)
