@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from taxilens.functions.calendar import wall_micros
@@ -152,14 +152,17 @@ def served_bookings(rides: DataFrame, trips: DataFrame, patience_minutes: int =
         dealt = pa.table({"ride_id": table["ride_id"], "at": pa.array(at, mask=at < 0)})
         return dealt.filter(pc.invert(table["is_car"]))
 
-    task = F.pmod(F.xxhash64("zone", "stretch"), F.lit(tasks)).alias("task")
-    effects = events.groupBy(task).applyInArrow(effect, "zone int, stretch long, n long, low long, high long")
+    def by_task(rows: DataFrame) -> GroupedData:
+        return rows.withColumn("task", F.pmod(F.xxhash64("zone", "stretch"), F.lit(tasks))).repartition(tasks, "task").groupBy("task")
+
+    effects = by_task(events).applyInArrow(effect, "zone int, stretch long, n long, low long, high long")
     # Cars are numbered within a stretch from the oldest that can still be there; `before` turns that into numbers of the zone.
     own = events.where("is_car").groupBy("zone", "stretch").agg(F.count_if(number == F.col("stretch")).alias("cars"), F.count_if(number != F.col("stretch")).alias("carried"))
     older = Window.partitionBy("zone").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     numbered = effects.join(own, ["zone", "stretch"], "left").withColumn("before", F.coalesce(F.sum("cars").over(older), F.lit(0)) - F.coalesce("carried", F.lit(0)))
     known = numbered.groupBy("zone").applyInPandas(starts, "zone int, stretch long, following long")
-    dealt = events.join(known, ["zone", "stretch"]).groupBy(task).applyInArrow(deal, "ride_id long, at long")
+    # One row per zone and stretch, however many trips there are.
+    dealt = by_task(events.join(F.broadcast(known), ["zone", "stretch"])).applyInArrow(deal, "ride_id long, at long")
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     times = dealt.select("ride_id", (epoch + F.make_dt_interval(secs=(F.col("at") / 1_000_000).cast("decimal(18,6)"))).alias("car_free_at"))
     others = rides.where(~can_meet("pickup_zone_id", "booked_at")).select("ride_id", F.lit(None).cast("timestamp_ntz").alias("car_free_at"))

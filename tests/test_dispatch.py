@@ -68,3 +68,9 @@ def test_served_bookings(spark, seed, bookings, trips):
             cars[zone].remove(in_reach[0])
     got = dispatch.served_bookings(*tables(spark, rides, ended), stretch_minutes=40).collect()
     assert len(got) == len(rides) and dict(map(tuple, got)) == want
+
+
+def test_bookings_are_served_in_more_tasks_if_there_are_more(spark):
+    rides, ended = made_up(5, 300, 300)
+    served = dispatch.served_bookings(*tables(spark, rides, ended), stretch_minutes=30, task_rows=10)
+    assert served.rdd.getNumPartitions() > 40
