@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from taxilens.llm import byte_repeats, line_runs, near_copies, packing, quality, secret_scan, source_mix, toxicity
+from taxilens.llm import byte_repeats, line_runs, near_copies, packing, quality, secret_scan, source_mix, subwords, toxicity
 from taxilens.llm.rows import ROW, picked
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, TEXT string"
@@ -251,6 +252,36 @@ def test_toxicity_learns_words_that_few_toxic_texts_have(spark):
     assert np.mean([(r["p"] >= 0.5) == (r["id"] < 50) for r in judged]) > 0.9
 
 
+def test_toxicity_training_takes_less_memory_than_its_features(spark):
+    pick = random.Random(5)
+    words = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(400)]
+    texts = [" ".join(pick.sample(words, 120)) for _ in range(1500)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(1500)], "id long, label int")
+    docs = picked(documents(spark, texts), id="doc_id", text="text").drop(ROW)
+    tracemalloc.start()
+    try:
+        toxicity.fitted(docs, labels)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # A word of 8 letters has 22 n-grams with the blanks around it; each is a bucket and a share of 4 bytes.
+    assert most < 1500 * 120 * 22 * 8
+
+
+def test_entries_in_parts_are_a_matrix(monkeypatch):
+    monkeypatch.setattr(subwords, "PART", 7)
+    pick = np.random.default_rng(6)
+    dense = (pick.integers(1, 9, (30, 12)) * (pick.random((30, 12)) < 0.3)).astype(np.float32)
+    dense[[0, 11, 12, 29]], dense[5], dense[:, 4] = 0, 1, 0
+    row, column = np.nonzero(dense)
+    some = subwords.Entries.unfilled(np.searchsorted(row, np.arange(31)), len(row))
+    some.column[:], some.value[:] = column, dense[row, column]
+    turned = some.transposed(12)
+    assert some.times(np.arange(12.0)).tolist() == (dense @ np.arange(12.0)).tolist()
+    assert turned.times(np.arange(30.0)).tolist() == (dense.T @ np.arange(30.0)).tolist()
+    assert turned.column.tolist() == np.nonzero(dense.T)[1].tolist()
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
 def test_toxicity_without_labels_of_both_kinds_rejects_nothing(spark, labels):
     docs = documents(spark, ["a b", None])
