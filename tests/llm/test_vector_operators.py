@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import time
+from pathlib import Path
+
 import numpy as np
+from pyspark import InheritableThread
 from pyspark.sql import functions as F
 
 from taxilens.llm import vector_copies, vector_search
 from taxilens.llm.components import components
 from taxilens.llm.rows import picked
+from taxilens.workspace import shuffles_dropped
 
 ODD = [None, [0.0] * 8, [1.0, None] + [0.0] * 6, [float("nan")] + [1.0] * 7, [float("inf")] + [1.0] * 7, [1.0, 2.0], []]
 
@@ -70,6 +75,54 @@ def test_components_of_a_path_and_of_nothing(spark):
     assert components(links.where("a < 0")).count() == 0
 
 
+def test_components_equal_a_search_of_random_links(spark):
+    random = np.random.default_rng(4)
+    pairs = [(int(a), int(b)) for a, b in random.integers(0, 300, (220, 2))] + [(400 + i, 399) for i in range(50)]
+    least = {n: n for pair in pairs for n in pair}
+    for _ in least:
+        for a, b in pairs:
+            least[a] = least[b] = min(least[a], least[b])
+    got = {r["node"]: r["root"] for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
+    assert got == {n: root for n, root in least.items() if n != root}
+
+
+def test_rounds_leave_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def files():
+        return {p.name for folder in folders for p in Path(folder).rglob("shuffle_*.data")}
+
+    before, setting = files(), spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    links = components(spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long"))
+    for _ in range(50):  # Spark removes them in the background.
+        if files() <= before:
+            break
+        time.sleep(0.1)
+    assert files() <= before and links.count() == 20
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == setting
+
+
+def test_jobs_left_running_end_with_their_shuffles(spark):
+    def slow(rows):
+        time.sleep(25)
+        return rows
+
+    failed = []
+
+    def count():
+        try:
+            spark.sparkContext.range(1, numSlices=1).mapPartitions(slow).count()
+        except Exception as error:
+            failed.append(error)
+
+    with shuffles_dropped(spark):
+        left = InheritableThread(target=count)
+        left.start()
+        time.sleep(3)
+    left.join(15)
+    assert failed and not left.is_alive()
+
+
 def test_empty_tables(spark):
     none = picked(spark.createDataFrame([], "id long, vector array<long>"), id="id", vector="vector")
     assert vector_search.nearest(none, F.lit(True)).count() == 0
